@@ -11,14 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.order import order_bounds
 from clickweave.operators.running import running, running_count, running_many
 from clickweave.operators.windows import valid_clicks
+from clickweave.session import shuffle_partitions
 
 
-def running_user_click_count(df: DataFrame, buckets: int | None = None) -> DataFrame:
+def seq_bounds(df: DataFrame, buckets: int | None = None) -> list:
+    """Cut points along seq of the valid clicks, for passes that share them."""
+    n = buckets if buckets is not None else shuffle_partitions(df.sparkSession)
+    return order_bounds(valid_clicks(df), "seq", n)
+
+
+def running_user_click_count(df: DataFrame, buckets: int | None = None, bounds: list | None = None) -> DataFrame:
     """After each valid click, its user's clicks so far: seq, user_name, cnt."""
     v = valid_clicks(df).select("seq", "user_name")
-    return running_count(v, "cnt", ["seq"], ["user_name"], buckets).select("seq", "user_name", "cnt")
+    return running_count(v, "cnt", ["seq"], ["user_name"], buckets, bounds).select("seq", "user_name", "cnt")
 
 
 def running_max_timestamp(df: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -60,9 +68,10 @@ def most_active_user(df: DataFrame, buckets: int | None = None) -> DataFrame:
     Per-user running counts first, then a global running max of
     ``(count, seq, user)`` in seq order.
     """
-    counts = running_user_click_count(df, buckets)
+    bounds = seq_bounds(df, buckets)
+    counts = running_user_click_count(df, buckets, bounds)
     lead = F.struct(F.col("cnt").alias("cnt"), F.col("seq").alias("seq"), F.col("user_name").alias("user"))
-    out = running(counts, lead, "_lead", ["seq"], [], "max", True, buckets)
+    out = running(counts, lead, "_lead", ["seq"], [], "max", True, buckets, bounds)
     return out.select("seq", F.col("_lead.user").alias("leader_user"), F.col("_lead.cnt").alias("leader_cnt"))
 
 

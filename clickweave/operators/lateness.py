@@ -18,20 +18,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.order import order_bounds
 from clickweave.operators.running import running, running_count
 from clickweave.operators.windows import floor_to, valid_clicks
+from clickweave.session import shuffle_partitions
 
 ON_TIME, LATE_UPDATE, TOO_LATE = "on_time", "late_update", "too_late"
 
 
-def with_prior_max(df: DataFrame, out: str = "prior_max", buckets: int | None = None) -> DataFrame:
+def with_prior_max(
+    df: DataFrame, out: str = "prior_max", buckets: int | None = None, bounds: list | None = None
+) -> DataFrame:
     """Add the largest ts_ms among rows with a smaller seq (null for the first)."""
-    return running(df, F.col("ts_ms"), out, ["seq"], [], "max", False, buckets)
+    return running(df, F.col("ts_ms"), out, ["seq"], [], "max", False, buckets, bounds)
 
 
-def with_watermark(df: DataFrame, delay_ms: int = 2_000, buckets: int | None = None) -> DataFrame:
+def with_watermark(
+    df: DataFrame, delay_ms: int = 2_000, buckets: int | None = None, bounds: list | None = None
+) -> DataFrame:
     """Add ``watermark_ms`` = prior max ts_ms - delay_ms - 1 (null for the first click)."""
-    out = with_prior_max(df, "_prior", buckets)
+    out = with_prior_max(df, "_prior", buckets, bounds)
     return out.withColumn("watermark_ms", F.col("_prior") - F.lit(delay_ms + 1)).drop("_prior")
 
 
@@ -59,11 +65,16 @@ def status_of(wm: str, window_end: str, lateness_ms: int):
 
 
 def classify(
-    df: DataFrame, size: int = 10_000, delay_ms: int = 2_000, lateness_ms: int = 60_000, buckets: int | None = None
+    df: DataFrame,
+    size: int = 10_000,
+    delay_ms: int = 2_000,
+    lateness_ms: int = 60_000,
+    buckets: int | None = None,
+    bounds: list | None = None,
 ) -> DataFrame:
     """Valid clicks with window_start, window_end, watermark_ms and status."""
     v = valid_clicks(df)
-    wm = with_watermark(v, delay_ms, buckets)
+    wm = with_watermark(v, delay_ms, buckets, bounds)
     return (
         wm.withColumn("window_start", floor_to("ts_ms", size))
         .withColumn("window_end", F.col("window_start") + F.lit(size))
@@ -71,7 +82,9 @@ def classify(
     )
 
 
-def late_url_views_from_status(classified: DataFrame, buckets: int | None = None) -> DataFrame:
+def late_url_views_from_status(
+    classified: DataFrame, buckets: int | None = None, bounds: list | None = None
+) -> DataFrame:
     """First counts and corrections from classified clicks.
 
     One row per (url, window) with on-time clicks (``is_update`` false), and
@@ -85,7 +98,7 @@ def late_url_views_from_status(classified: DataFrame, buckets: int | None = None
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     late = classified.filter(F.col("status") == LATE_UPDATE).select(*keys, "seq")
-    late = running_count(late, "_late_n", ["seq"], keys, buckets)
+    late = running_count(late, "_late_n", ["seq"], keys, buckets, bounds)
     on = first.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("cnt").alias("_on"))
     cond = [late[k] == on[f"_{k}"] for k in keys]
     updates = late.join(on, cond, "left").select(
@@ -98,7 +111,8 @@ def late_url_views(
     df: DataFrame, size: int = 10_000, delay_ms: int = 2_000, lateness_ms: int = 60_000, buckets: int | None = None
 ) -> DataFrame:
     """URL views per window with allowed lateness: url, window_start, window_end, cnt, is_update."""
-    out = late_url_views_from_status(classify(df, size, delay_ms, lateness_ms, buckets), buckets)
+    bounds = order_bounds(valid_clicks(df), "seq", buckets if buckets is not None else shuffle_partitions(df.sparkSession))
+    out = late_url_views_from_status(classify(df, size, delay_ms, lateness_ms, buckets, bounds), buckets, bounds)
     return out.select("url", "window_start", "window_end", "cnt", "is_update")
 
 

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickweave.functions.order import bucket_of, order_bounds
 from clickweave.session import shuffle_partitions
@@ -39,10 +40,34 @@ def _combine(kind: str, carried: Column, local: Column) -> Column:
     )
 
 
-def add_order_bucket(df: DataFrame, order_col: str, buckets: int | None = None, name: str = "_bucket") -> DataFrame:
-    """Add a balanced bucket column along ``order_col`` (see module doc)."""
-    n = buckets if buckets is not None else shuffle_partitions(df.sparkSession)
-    return df.withColumn(name, bucket_of(order_col, order_bounds(df, order_col, n)))
+def add_order_bucket(
+    df: DataFrame, order_col: str, buckets: int | None = None, name: str = "_bucket", bounds: list | None = None
+) -> DataFrame:
+    """Add a balanced bucket column along ``order_col`` (see module doc).
+
+    ``bounds`` reuses cut points computed earlier on the same order column
+    (any increasing list keeps results exact; good cut points keep buckets even).
+    """
+    if bounds is None:
+        n = buckets if buckets is not None else shuffle_partitions(df.sparkSession)
+        bounds = order_bounds(df, order_col, n)
+    return df.withColumn(name, bucket_of(order_col, bounds))
+
+
+def _null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Key columns that are never null (a default plus an is-null flag per key).
+
+    Windows and joins then use the very same plain columns, so the join
+    reuses the window's hash partitioning instead of shuffling again, and
+    null keys still form their own group.
+    """
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        default = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0).cast(dtype)
+        df = df.withColumn(f"_jk{i}", F.coalesce(F.col(k), default)).withColumn(f"_jn{i}", F.col(k).isNull())
+        cols += [f"_jk{i}", f"_jn{i}"]
+    return df, cols
 
 
 def running(
@@ -54,6 +79,7 @@ def running(
     kind: str = "max",
     inclusive: bool = True,
     buckets: int | None = None,
+    bounds: list | None = None,
 ) -> DataFrame:
     """Add column ``out``: ``kind`` of ``value`` over the rows before each row.
 
@@ -63,7 +89,7 @@ def running(
     (``kind='sum'`` included).  ``order`` must be unique within a key for the
     result to be well defined.
     """
-    return running_many(df, [(value, out, kind)], order, keys, inclusive, buckets)
+    return running_many(df, [(value, out, kind)], order, keys, inclusive, buckets, bounds)
 
 
 def running_many(
@@ -73,12 +99,12 @@ def running_many(
     keys: Sequence[str] = (),
     inclusive: bool = True,
     buckets: int | None = None,
+    bounds: list | None = None,
 ) -> DataFrame:
     """Several running values ``(value, out, kind)`` in one pass; see ``running``."""
-    keys = list(keys)
     order = list(order)
     b = "_bucket"
-    base = add_order_bucket(df, order[0], buckets, b)
+    base, keys = _null_safe_keys(add_order_bucket(df, order[0], buckets, b, bounds), list(keys))
     names = []
     for i, (value, out, kind) in enumerate(specs):
         base = base.withColumn(f"_v{i}", value)
@@ -96,14 +122,13 @@ def running_many(
     carry = summary.select(*keys, b, *[agg(f"{v}_b").over(prior).alias(f"{v}_carry") for v, _, agg, _ in names])
     carried = [f"{v}_carry" for v, _, _, _ in names]
     if keys:
-        cond = [data[k].eqNullSafe(carry[k]) for k in keys] + [data[b] == carry[b]]
-        joined = data.join(carry, cond, "left").select(data["*"], *[carry[c] for c in carried])
+        joined = data.join(carry, [*keys, b], "left")
     else:
         # At most `buckets` rows: small by construction.
         joined = data.join(F.broadcast(carry), b, "left")
     for v, out, _, kind in names:
         joined = joined.withColumn(out, _combine(kind, F.col(f"{v}_carry"), F.col(f"{v}_local")))
-    drop = [b] + [c for v, _, _, _ in names for c in (v, f"{v}_local", f"{v}_carry")]
+    drop = [b, *keys] + [c for v, _, _, _ in names for c in (v, f"{v}_local", f"{v}_carry")]
     return joined.drop(*drop)
 
 
@@ -113,6 +138,7 @@ def running_count(
     order: Sequence[str],
     keys: Sequence[str] = (),
     buckets: int | None = None,
+    bounds: list | None = None,
 ) -> DataFrame:
     """Add ``out``: 1, 2, ... per key in ``order`` (rows up to and including this one)."""
-    return running(df, F.lit(1).cast("bigint"), out, order, keys, "sum", True, buckets)
+    return running(df, F.lit(1).cast("bigint"), out, order, keys, "sum", True, buckets, bounds)

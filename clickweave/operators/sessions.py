@@ -15,26 +15,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.order import order_bounds
 from clickweave.operators.running import running
 from clickweave.operators.windows import valid_clicks
+from clickweave.session import shuffle_partitions
 
 
 ORDER = ["ts_ms", "seq"]
 
 
-def with_session_flags(df: DataFrame, gap_ms: int = 2_000, buckets: int | None = None) -> DataFrame:
+def _ts_bounds(v: DataFrame, buckets: int | None) -> list:
+    return order_bounds(v, "ts_ms", buckets if buckets is not None else shuffle_partitions(v.sparkSession))
+
+
+def with_session_flags(
+    df: DataFrame, gap_ms: int = 2_000, buckets: int | None = None, bounds: list | None = None
+) -> DataFrame:
     """Valid clicks with ``_start``: their ts_ms if they open a session, else null."""
     v = valid_clicks(df).select("seq", "user_name", "url", "ts_ms")
-    prev = running(v, F.col("ts_ms"), "_prev", ORDER, ["user_name"], "max", False, buckets)
+    bounds = _ts_bounds(v, buckets) if bounds is None else bounds
+    prev = running(v, F.col("ts_ms"), "_prev", ORDER, ["user_name"], "max", False, buckets, bounds)
     return prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (F.col("ts_ms") - F.col("_prev") > gap_ms), F.col("ts_ms"))
     ).drop("_prev")
 
 
 def with_session(df: DataFrame, gap_ms: int = 2_000, buckets: int | None = None) -> DataFrame:
-    """Valid clicks with ``session_start`` (the ts_ms of the session's first click)."""
-    starts = with_session_flags(df, gap_ms, buckets)
-    return running(starts, F.col("_start"), "session_start", ORDER, ["user_name"], "max", True, buckets).drop(
+    """Valid clicks with ``session_start`` (the ts_ms of the session's first click).
+
+    Both passes bucket by ts_ms with the same cut points, computed once.
+    """
+    bounds = _ts_bounds(valid_clicks(df), buckets)
+    starts = with_session_flags(df, gap_ms, buckets, bounds)
+    return running(starts, F.col("_start"), "session_start", ORDER, ["user_name"], "max", True, buckets, bounds).drop(
         "_start"
     )
 
