@@ -22,6 +22,7 @@ from clickweave.streaming.count_windows import CountWindowJob
 from clickweave.streaming.event_windows import ExactWindowJob
 from clickweave.streaming.late_data import LateDataJob
 from clickweave.streaming.runner import await_done, start_batches
+from clickweave.streaming.timers import EventTimeTimerJob, ProcessingTimeTimerJob
 
 
 def _clicks_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -162,6 +163,27 @@ def late_url_views_from_log(spark: SparkSession, folder: str) -> DataFrame:
     return job.result(spark)
 
 
+# Timers ------------------------------------------------------------------------------
+
+
+def event_time_followups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per click an echo with the watermark; per (user, ts + 10 s) a timer kept in per-user state."""
+    root = scratch_path(spark, "event_time_followups")
+    job = EventTimeTimerJob(f"{root}/out", f"{root}/state", 2_000, 10_000)
+    await_done(start_batches(_clicks_stream(spark, folder), job, f"{root}/checkpoint"))
+    job.flush(spark)
+    return job.result(spark)
+
+
+def processing_time_followups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per click an echo at its arrival time; per (user, arrival + 10 s) a timer fired by the clock."""
+    root = scratch_path(spark, "processing_time_followups")
+    job = ProcessingTimeTimerJob(f"{root}/out", f"{root}/state", 10_000)
+    await_done(start_batches(_clicks_stream(spark, folder), job, f"{root}/checkpoint"))
+    job.flush(spark)
+    return job.result(spark)
+
+
 # Count windows, totals, words, sessions ----------------------------------------------
 
 

@@ -40,13 +40,17 @@ MAX_SCHEMA = T.StructType([T.StructField("max_ts", T.LongType())])
 
 def carried_max(spark: SparkSession, root: str, batch_id: int):
     """Largest event time seen before batch ``batch_id`` (None at the start)."""
+    if batch_id == 0:
+        return None
     row = state.read_state(spark, root, "max", batch_id - 1, MAX_SCHEMA).first()
     return None if row is None else row["max_ts"]
 
 
-def judged_clicks(batch: DataFrame, prev_max, delay_ms: int, buckets: int | None = None) -> DataFrame:
+def judged_clicks(
+    batch: DataFrame, prev_max, delay_ms: int, buckets: int | None = None, bounds: list | None = None
+) -> DataFrame:
     """Valid clicks of one batch with ``watermark_ms``: the watermark each arrived under."""
-    v = with_prior_max(valid_clicks(batch), "_prior", buckets)
+    v = with_prior_max(valid_clicks(batch), "_prior", buckets, bounds)
     prior = F.col("_prior") if prev_max is None else F.greatest(F.col("_prior"), F.lit(prev_max))
     return v.withColumn("watermark_ms", prior - F.lit(delay_ms + 1)).drop("_prior")
 

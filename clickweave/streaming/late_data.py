@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickweave.functions.order import order_bounds
 from clickweave.operators.lateness import LATE_UPDATE, ON_TIME, TOO_LATE, status_of
 from clickweave.operators.running import running_count
 from clickweave.operators.windows import floor_to, valid_clicks
+from clickweave.session import shuffle_partitions
 from clickweave.streaming import runner, state
 from clickweave.streaming.event_windows import MAX_SCHEMA, carried_max, judged_clicks
 
@@ -83,8 +85,10 @@ class LateDataJob:
         spark = batch.sparkSession
         prev_max = carried_max(spark, self.root, batch_id)
         clicks = batch.select("seq", "user_name", "url", "ts_ms")
+        n = self.buckets if self.buckets is not None else shuffle_partitions(spark)
+        bounds = order_bounds(valid_clicks(clicks), "seq", n)
         judged = (
-            judged_clicks(clicks, prev_max, self.delay_ms, self.buckets)
+            judged_clicks(clicks, prev_max, self.delay_ms, self.buckets, bounds)
             .withColumn("window_start", floor_to("ts_ms", self.size))
             .withColumn("window_end", F.col("window_start") + F.lit(self.size))
             .withColumn("status", status_of("watermark_ms", "window_end", self.lateness_ms))
@@ -92,7 +96,7 @@ class LateDataJob:
         state.write_state(judged, self.root, "judged", batch_id)
         judged = spark.read.parquet(state.version_path(self.root, "judged", batch_id))
 
-        batch_max = valid_clicks(clicks).agg(F.max("ts_ms").alias("m")).first()["m"]
+        batch_max = judged.agg(F.max("ts_ms").alias("m")).first()["m"]
         known = [v for v in (prev_max, batch_max) if v is not None]
         new_max = max(known) if known else None
 
@@ -125,7 +129,7 @@ class LateDataJob:
 
         firsts = windows.filter(F.col("emit_first")).select(*KEYS, F.col("on_n").alias("cnt"), F.lit(False).alias("is_update"))
         late = running_count(
-            judged.filter(status == LATE_UPDATE).select(*KEYS, "seq"), "_k", ["seq"], KEYS, self.buckets
+            judged.filter(status == LATE_UPDATE).select(*KEYS, "seq"), "_k", ["seq"], KEYS, self.buckets, bounds
         )
         base = prev.select(*[F.col(k).alias(f"_{k}") for k in KEYS], F.col("late_n").alias("_late_before"))
         on_total = windows.select(*[F.col(k).alias(f"__{k}") for k in KEYS], F.col("on_n").alias("_on"))
