@@ -16,7 +16,7 @@ from clickweave.functions.clicks import millis_text
 from clickweave.operators.windows import url_views, user_clicks
 
 RULE = "-" * 23
-# Default heading of the text report ("window end time: " in Chinese), as printed by the original job.
+# Default heading of the text report: "window end time: " in Chinese.
 REPORT_HEADING = "窗口结束时间: "
 
 

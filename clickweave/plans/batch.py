@@ -1,4 +1,4 @@
-"""Batch jobs over a folder of input tables, with the original jobs' parameters.
+"""Batch jobs over a folder of input tables, with their default parameters.
 
 Durations are in milliseconds: 10 s windows, 5 s or 2 s slides, 2 s session
 gap and watermark delay, 1 min allowed lateness, N = 2 for top URLs.

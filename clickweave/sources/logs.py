@@ -70,3 +70,11 @@ def write_normalized_logs(lines: DataFrame, text_path: str, quarantine_path: str
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as lines: file_name, value (one row per line, without the newline)."""
     return spark.read.text(path).select(F.input_file_name().alias("file_name"), "value")
+
+
+def stream_text_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files arriving in a folder, as a stream of lines: file_name, value."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path).select(F.input_file_name().alias("file_name"), "value")

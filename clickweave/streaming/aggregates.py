@@ -105,3 +105,43 @@ def top_urls_sliding(
         F.col("e.url").alias("url"),
         (-F.col("e.neg")).alias("cnt"),
     )
+
+
+def user_max_timestamp(clicks: DataFrame) -> DataFrame:
+    """Per user, the highest ts_ms so far and the URL of the first click to arrive.
+
+    The streaming form of the running maximum: update mode emits each user's
+    current value once per micro-batch instead of once per click.
+    """
+    return valid_clicks(clicks).groupBy("user_name").agg(
+        F.max("ts_ms").alias("max_ts_ms"), F.min_by("url", "seq").alias("url")
+    )
+
+
+def user_max_by_timestamp(clicks: DataFrame) -> DataFrame:
+    """Per user, the click with the highest ts_ms so far (the earlier arrival wins a tie)."""
+    best = F.max(F.struct(F.col("ts_ms"), (-F.col("seq")).alias("neg_seq"), F.col("seq"), F.col("url")))
+    return (
+        valid_clicks(clicks)
+        .groupBy("user_name")
+        .agg(best.alias("_b"))
+        .select("user_name", F.col("_b.seq").alias("best_seq"), F.col("_b.url").alias("url"), F.col("_b.ts_ms").alias("ts_ms"))
+    )
+
+
+def user_counts_with_last(clicks: DataFrame) -> DataFrame:
+    """Per user, clicks so far and the seq of the latest: what the current leader is read from."""
+    return valid_clicks(clicks).groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"), F.max("seq").alias("last_seq"))
+
+
+def current_leader(counts: DataFrame) -> DataFrame:
+    """The user with the most clicks; a tie goes to the user who reached the count latest.
+
+    ``counts`` holds each user's current count and last seq.  Among users
+    tied on the count, the one whose last click came latest reached it
+    latest.  One aggregate row; partial maxima are combined map-side.
+    """
+    lead = F.max(F.struct(F.col("cnt"), F.col("last_seq"), F.col("user_name")))
+    return counts.agg(lead.alias("_l")).select(
+        F.col("_l.user_name").alias("leader_user"), F.col("_l.cnt").alias("leader_cnt"), F.col("_l.last_seq").alias("seq")
+    )

@@ -1,4 +1,4 @@
-"""The original jobs' small inputs and the results they imply."""
+"""Small demo inputs (a three-line word file, a nine-click log) and the results they imply."""
 
 import json
 

@@ -112,3 +112,27 @@ def test_top_urls_window_stream_matches_ranking(spark, small_dir, scratch):
     counts = kept_in_windows(clicks, 10_000, 5_000).groupBy("url", "window_start").agg(F.count(F.lit(1)).alias("cnt"))
     want = ranking.top_n_per_group(counts, "window_start", "url", 2)
     assert rows_of(job.result(spark), "window_start", "rnk", "url", "cnt") == rows_of(want, "window_start", "rnk", "url", "cnt")
+
+
+def test_native_running_values_end_at_batch_values(spark, small_dir, scratch):
+    clicks = sample_clicks(spark, small_dir)
+    src = os.path.join(scratch, "src")
+    split_by_seq(clicks, src, 3)
+    agg = aggregates.user_max_timestamp(stream_of(spark, src))
+    await_done(aggregates.write_updates(agg, f"{scratch}/out", f"{scratch}/ckpt"), 600)
+    schema = _parse_datatype_string("user_name string, max_ts_ms bigint, url string")
+    got = aggregates.current_values(spark, f"{scratch}/out", schema, ["user_name"])
+    last = arrival.running_max_timestamp(clicks).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("user_name").orderBy(F.col("seq").desc()))
+    ).filter("_r = 1")
+    assert rows_of(got, "user_name", "max_ts_ms", "url") == rows_of(last, "user_name", "max_ts_ms", "url")
+
+    by = aggregates.user_max_by_timestamp(clicks)
+    last_by = arrival.running_max_by_timestamp(clicks).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("user_name").orderBy(F.col("seq").desc()))
+    ).filter("_r = 1")
+    assert rows_of(by, "user_name", "best_seq", "url", "ts_ms") == rows_of(last_by, "user_name", "best_seq", "url", "ts_ms")
+
+    leader = aggregates.current_leader(aggregates.user_counts_with_last(clicks)).first()
+    final = arrival.most_active_user(clicks).orderBy(F.col("seq").desc()).first()
+    assert (leader["leader_user"], leader["leader_cnt"]) == (final["leader_user"], final["leader_cnt"])
