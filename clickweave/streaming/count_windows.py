@@ -92,3 +92,70 @@ class CountWindowJob:
 
     def result(self, spark: SparkSession) -> DataFrame:
         return runner.read_batches(spark, self.out_path, GROUPS).drop(runner.BATCH)
+
+
+TAIL = T.StructType(
+    [
+        T.StructField("user_name", T.StringType()),
+        T.StructField("no", T.LongType()),
+        T.StructField("seq", T.LongType()),
+    ]
+)
+SLIDING = T.StructType(
+    [
+        T.StructField("user_name", T.StringType()),
+        T.StructField("end_no", T.LongType()),
+        T.StructField("clicks", T.LongType()),
+        T.StructField("first_seq", T.LongType()),
+        T.StructField("last_seq", T.LongType()),
+    ]
+)
+
+
+class SlidingCountWindowJob:
+    """On every ``slide``-th click of a user, a result over its last ``size`` clicks.
+
+    State per user: its last ``size - 1`` numbered clicks (at most that many
+    rows), from which a window reaching back into earlier batches takes its
+    first click.  Numbering per batch is the two-level running count, offset
+    by the user's count so far.
+    """
+
+    def __init__(self, out_path: str, state_root: str, size: int = 10, slide: int = 2, buckets: int | None = None):
+        self.out_path = out_path
+        self.root = state_root
+        self.size = size
+        self.slide = slide
+        self.buckets = buckets
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        size, slide = self.size, self.slide
+        tail = state.read_state(spark, self.root, "tail", batch_id - 1, TAIL)
+        counts = tail.groupBy("user_name").agg(F.max("no").alias("_c0"))
+        v = valid_clicks(batch).select("seq", "user_name")
+        local = running_count(v, "_k", ["seq"], ["user_name"], self.buckets)
+        c = counts.select(F.col("user_name").alias("_u"), "_c0")
+        numbered = local.join(c, local["user_name"] == c["_u"], "left").select(
+            "user_name", (F.coalesce(F.col("_c0"), F.lit(0)) + F.col("_k")).alias("no"), "seq"
+        )
+        state.write_state(numbered, self.root, "numbered", batch_id)
+        numbered = spark.read.parquet(state.version_path(self.root, "numbered", batch_id))
+
+        known = tail.unionByName(numbered)
+        ends = numbered.filter(F.pmod(F.col("no"), F.lit(slide)) == 0).select(
+            "user_name", F.col("no").alias("end_no"), F.col("seq").alias("last_seq"),
+            F.greatest(F.col("no") - F.lit(size - 1), F.lit(1)).alias("_start_no"),
+        )
+        starts = known.select(F.col("user_name").alias("_su"), F.col("no").alias("_sno"), F.col("seq").alias("first_seq"))
+        out = ends.join(starts, (ends["user_name"] == starts["_su"]) & (ends["_start_no"] == starts["_sno"])).select(
+            "user_name", "end_no", F.least(F.col("end_no"), F.lit(size)).cast("bigint").alias("clicks"), "first_seq", "last_seq"
+        )
+        runner.write_batch(out, self.out_path, batch_id)
+
+        latest = known.groupBy("user_name").agg(F.max("no").alias("_top"))
+        keep = known.join(latest, "user_name").filter(F.col("no") > F.col("_top") - F.lit(max(size - 1, 1))).drop("_top")
+        state.write_state(keep, self.root, "tail", batch_id)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return runner.read_batches(spark, self.out_path, SLIDING).drop(runner.BATCH)

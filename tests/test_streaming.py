@@ -136,3 +136,14 @@ def test_native_running_values_end_at_batch_values(spark, small_dir, scratch):
     leader = aggregates.current_leader(aggregates.user_counts_with_last(clicks)).first()
     final = arrival.most_active_user(clicks).orderBy(F.col("seq").desc()).first()
     assert (leader["leader_user"], leader["leader_cnt"]) == (final["leader_user"], final["leader_cnt"])
+
+
+def test_sliding_count_windows_stream_equals_batch(spark, small_dir, scratch):
+    from clickweave.streaming.count_windows import SlidingCountWindowJob
+
+    clicks = sample_clicks(spark, small_dir)
+    src = os.path.join(scratch, "src")
+    split_by_seq(clicks, src, 4)
+    job = SlidingCountWindowJob(f"{scratch}/out", f"{scratch}/state", 10, 2)
+    await_done(start_batches(stream_of(spark, src), job, f"{scratch}/ckpt"), 600)
+    assert rows_of(job.result(spark)) == rows_of(arrival.count_window_sliding(clicks, 10, 2))
