@@ -54,6 +54,13 @@ CLOCK_ROWS = T.StructType(
     ]
 )
 CLOCK_PENDING = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("time_ms", T.LongType())])
+CLOCK_TIMERS = T.StructType(
+    [
+        T.StructField("user_name", T.StringType()),
+        T.StructField("time_ms", T.LongType()),
+        T.StructField("_due", T.BooleanType()),
+    ]
+)
 
 
 def earliest_per_timer(rows: DataFrame) -> DataFrame:
@@ -144,9 +151,7 @@ class ProcessingTimeTimerJob:
         ).distinct()
         due = F.lit(False) if clock is None else F.col("time_ms") <= F.lit(clock)
         state.write_state(timers.withColumn("_due", due), self.root, "timers", batch_id)
-        timers = state.read_state(
-            spark, self.root, "timers", batch_id, CLOCK_PENDING.add(T.StructField("_due", T.BooleanType()))
-        )
+        timers = state.read_state(spark, self.root, "timers", batch_id, CLOCK_TIMERS)
         fired = timers.filter(F.col("_due")).select(
             F.lit("timer").alias("kind"), "user_name", "time_ms", F.lit(None).cast("bigint").alias("seq")
         )
