@@ -1,7 +1,6 @@
 """Physical plans: built-in operators stay in the JVM, scans are pruned, and no window
 over click rows runs without a partition key."""
 
-import re
 
 import pytest
 

@@ -3,7 +3,7 @@
 import json
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from clickweave.sinks import files, jdbc, kv, search
 from clickweave.sources import logs
@@ -65,9 +65,6 @@ def test_click_file_ingest_quarantines(spark, scratch):
 
 
 def test_strict_ingest_fails_on_bad_line(spark, scratch):
-    import pytest
-
     lines = spark.createDataFrame([(1, "f", 1, "bad")], "line_id bigint, file_name string, line_no bigint, value string")
     with pytest.raises(Exception):
         logs.ingest_click_files(lines, f"{scratch}/c", f"{scratch}/q", strict=True)
-    assert F is not None
