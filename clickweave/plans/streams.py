@@ -279,20 +279,37 @@ def click_log_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_urls_from_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 2 URLs per 10 s window sliding by 5 s, from the topic, with a 2 s watermark."""
+    """Top 2 URLs per 10 s window sliding by 5 s, from the topic, ranked once per window.
+
+    Records are taken in arrival order (append time, then partition and
+    offset), the watermark advances after every record, and the windows are
+    counted and ranked as in ``top_urls_stream``: state is one row per
+    window and URL, never a list per window.
+    """
+    schema = T.StructType(
+        [
+            T.StructField("window_start", T.LongType()),
+            T.StructField("window_end", T.LongType()),
+            T.StructField("rnk", T.IntegerType()),
+            T.StructField("url", T.StringType()),
+            T.StructField("cnt", T.LongType()),
+        ]
+    )
+
+    def finish(w: DataFrame) -> DataFrame:
+        ranked = top_n_per_group(_bounds(w.withColumnRenamed("n", "cnt"), 10_000), "window_start", "url", 2)
+        return ranked.select("window_start", "window_end", F.col("rnk").cast("int"), "url", "cnt")
+
     root = scratch_path(spark, "top_urls_from_topic")
-    clicks = topics.clicks_from_records(_topic_stream(spark, folder))
-    ranked = aggregates.top_urls_sliding(clicks, 2, "10 seconds", "5 seconds", "2 seconds")
-    q = (
-        ranked.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{root}/out")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    order = ["arrival_us", "topic_partition", "record_offset"]
+    job = ExactWindowJob(["url"], 10_000, 5_000, finish, schema, f"{root}/out", f"{root}/state", order=order)
+    records = _topic_stream(spark, folder).withColumn("arrival_us", F.unix_micros("append_ts"))
+    parsed = topics.parsed_records(records).filter(F.col("_click").isNotNull()).select(
+        *order, "_click.user_name", "_click.url", "_click.ts_ms"
     )
-    await_done(q)
-    return spark.read.parquet(f"{root}/out")
+    await_done(start_batches(parsed, job, f"{root}/checkpoint"))
+    job.flush(spark, parsed.schema)
+    return job.result(spark)
 
 
 # Sinks -------------------------------------------------------------------------------------

@@ -20,7 +20,7 @@ Per micro-batch (in ``foreachBatch``):
 
 State is the open windows (one row per window and key) and one number.
 Batches must arrive in ``seq`` order, as a log or a single topic partition
-delivers them.
+delivers them; another arrival order can be named with ``order``.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickweave.operators.lateness import with_prior_max
+from clickweave.operators.running import running
 from clickweave.operators.windows import valid_clicks, window_starts
 from clickweave.streaming import runner, state
 
@@ -47,10 +48,22 @@ def carried_max(spark: SparkSession, root: str, batch_id: int):
 
 
 def judged_clicks(
-    batch: DataFrame, prev_max, delay_ms: int, buckets: int | None = None, bounds: list | None = None
+    batch: DataFrame,
+    prev_max,
+    delay_ms: int,
+    buckets: int | None = None,
+    bounds: list | None = None,
+    order: Sequence[str] = ("seq",),
 ) -> DataFrame:
-    """Valid clicks of one batch with ``watermark_ms``: the watermark each arrived under."""
-    v = with_prior_max(valid_clicks(batch), "_prior", buckets, bounds)
+    """Valid clicks of one batch with ``watermark_ms``: the watermark each arrived under.
+
+    ``order`` is the arrival order (its first column decides the buckets).
+    """
+    v = valid_clicks(batch)
+    if tuple(order) == ("seq",):
+        v = with_prior_max(v, "_prior", buckets, bounds)
+    else:
+        v = running(v, F.col("ts_ms"), "_prior", list(order), [], "max", False, buckets, bounds)
     prior = F.col("_prior") if prev_max is None else F.greatest(F.col("_prior"), F.lit(prev_max))
     return v.withColumn("watermark_ms", prior - F.lit(delay_ms + 1)).drop("_prior")
 
@@ -73,7 +86,9 @@ class ExactWindowJob:
         state_root: str,
         delay_ms: int = 0,
         buckets: int | None = None,
+        order: Sequence[str] = ("seq",),
     ):
+        self.order = list(order)
         self.keys = list(keys)
         self.size = size
         self.slide = slide or size
@@ -95,8 +110,8 @@ class ExactWindowJob:
         wschema = self._window_schema(batch)
         open_windows = state.read_state(spark, self.root, "windows", batch_id - 1, wschema).filter(~F.col("closed"))
 
-        clicks = batch.select("seq", "user_name", "url", "ts_ms")
-        judged = judged_clicks(clicks, prev_max, self.delay_ms, self.buckets)
+        clicks = batch.select(*self.order, *[c for c in ("user_name", "url", "ts_ms") if c not in self.order])
+        judged = judged_clicks(clicks, prev_max, self.delay_ms, self.buckets, None, self.order)
         exploded = judged.withColumn("window_start", F.explode(window_starts("ts_ms", self.size, self.slide)))
         end1 = F.col("window_start") + F.lit(self.size - 1)
         kept = exploded.filter(F.col("watermark_ms").isNull() | (F.col("watermark_ms") < end1))
