@@ -4,9 +4,11 @@ Running values in arrival order (a watermark, a per-user count) need a global
 order.  Rather than one task scanning every row, rows are cut into contiguous
 ranges of the order column with about the same number of rows each.  The cut
 points come from ``percentile_approx``; their number is a parameter, so what
-reaches the driver is bounded.  The bucket of a row is then a plain column
-expression (a balanced comparison tree), evaluated inside whole-stage code
-generation with no join and no Python.
+reaches the driver is bounded.  The bucket of a row is found by binary
+search, with no join and no Python: for up to ``TREE_LIMIT`` buckets as one
+balanced comparison expression (compiled by whole-stage code generation),
+above that with Spark ML's ``Bucketizer``, whose plan stays small however
+many cut points there are.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 16_384
+TREE_LIMIT = 256
 
 
 def order_bounds(df: DataFrame, column: str, buckets: int) -> list:
@@ -50,3 +53,35 @@ def bucket_of(value: Column | str, bounds: list) -> Column:
         return F.when(value < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
 
     return build(0, len(bounds)).cast("int")
+
+
+def _tree_sql(column: str, bounds: list) -> str:
+    def build(lo: int, hi: int) -> str:
+        if lo == hi:
+            return str(lo)
+        mid = (lo + hi + 1) // 2
+        return f"CASE WHEN `{column}` < {int(bounds[mid - 1])}L THEN {build(lo, mid - 1)} ELSE {build(mid, hi)} END"
+
+    return f"CAST({build(0, len(bounds))} AS INT)"
+
+
+def with_bucket(df: DataFrame, column: str, bounds: list, name: str) -> DataFrame:
+    """Add ``name``: the bucket of integer column ``column`` among increasing ``bounds``.
+
+    Monotone in the column, so each bucket is a contiguous range; null goes
+    to the last bucket.  Larger bound lists use ``Bucketizer`` on the value
+    as a double: rounding is monotone, so buckets stay contiguous ranges.
+    """
+    if len(bounds) + 1 <= TREE_LIMIT:
+        return df.withColumn(name, F.expr(_tree_sql(column, bounds)))
+    from pyspark.ml.feature import Bucketizer
+
+    splits = sorted({float(b) for b in bounds})
+    tmp = f"{name}_value"
+    bucketizer = Bucketizer(
+        splits=[float("-inf"), *splits, float("inf")], inputCol=tmp, outputCol=f"{name}_raw", handleInvalid="keep"
+    )
+    out = bucketizer.transform(df.withColumn(tmp, F.col(column).cast("double")))
+    last = F.lit(len(bounds)).cast("int")
+    bucket = F.when(F.col(column).isNull(), last).otherwise(F.col(f"{name}_raw").cast("int"))
+    return out.withColumn(name, bucket).drop(tmp, f"{name}_raw")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickweave.functions.order import bucket_of, order_bounds
+from clickweave.functions.order import order_bounds, with_bucket
 from clickweave.session import shuffle_partitions
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
@@ -51,7 +51,7 @@ def add_order_bucket(
     if bounds is None:
         n = buckets if buckets is not None else shuffle_partitions(df.sparkSession)
         bounds = order_bounds(df, order_col, n)
-    return df.withColumn(name, bucket_of(order_col, bounds))
+    return with_bucket(df, order_col, bounds, name)
 
 
 def _null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
