@@ -6,7 +6,7 @@ from clickweave.functions.clicks import (
     millis_text,
     parse_click_line,
 )
-from clickweave.functions.order import bucket_of, order_bounds
+from clickweave.functions.order import bucket_of, order_bounds, with_bucket
 from clickweave.functions.text import split_words, trim_control
 
 __all__ = [
@@ -18,4 +18,5 @@ __all__ = [
     "parse_click_line",
     "split_words",
     "trim_control",
+    "with_bucket",
 ]

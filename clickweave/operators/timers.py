@@ -37,9 +37,9 @@ def click_echoes(m: DataFrame, lag: int) -> DataFrame:
 
 def new_requests(m: DataFrame, after_ms: int) -> DataFrame:
     """Timer requests of these clicks: user_name, time_ms, req_seq (first request), _req_max."""
-    req = m.groupBy("user_name", (F.col("ts_ms") + F.lit(after_ms)).alias("time_ms")).agg(F.min("seq").alias("req_seq"))
-    at_req = m.select(F.col("seq").alias("_rs"), F.col("_max").alias("_req_max"))
-    return req.join(at_req, req["req_seq"] == at_req["_rs"]).drop("_rs")
+    return m.groupBy("user_name", (F.col("ts_ms") + F.lit(after_ms)).alias("time_ms")).agg(
+        F.min("seq").alias("req_seq"), F.min_by("_max", "seq").alias("_req_max")
+    )
 
 
 def fire_timers(m: DataFrame, requests: DataFrame, lag: int, buckets: int | None = None) -> DataFrame:
