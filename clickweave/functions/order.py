@@ -26,16 +26,23 @@ def order_bounds(df: DataFrame, column: str, buckets: int) -> list:
     Runs one aggregation job over the column.  Returns at most ``buckets - 1``
     values, whatever the size of the data.
     """
+    return order_bounds_and(df, column, buckets)[0]
+
+
+def order_bounds_and(df: DataFrame, column: str, buckets: int, **aggregates: Column) -> tuple[list, dict]:
+    """``order_bounds`` plus other one-row aggregates computed in the same pass."""
     buckets = max(1, min(int(buckets), MAX_BUCKETS))
-    if buckets == 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 20 * buckets)
-    row = df.agg(F.percentile_approx(F.col(column), probs, accuracy).alias("q")).first()
-    values = row["q"] if row is not None else None
-    if not values:
-        return []
-    return sorted({v for v in values if v is not None})
+    cols = [a.alias(k) for k, a in aggregates.items()]
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        accuracy = max(10_000, 20 * buckets)
+        cols.append(F.percentile_approx(F.col(column), probs, accuracy).alias("_q"))
+    if not cols:
+        return [], {}
+    row = df.agg(*cols).first()
+    values = row["_q"] if buckets > 1 and row is not None else None
+    extra = {k: (row[k] if row is not None else None) for k in aggregates}
+    return (sorted({v for v in values if v is not None}) if values else []), extra
 
 
 def bucket_of(value: Column | str, bounds: list) -> Column:
