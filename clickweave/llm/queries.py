@@ -5,10 +5,22 @@ digests instead of texts.
 """
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import decontamination, jaccard_join, substring_dedup
+from clickweave.llm import (
+    decontamination,
+    jaccard_join,
+    language_model,
+    license_rules,
+    quality_rules,
+    sentence_pieces,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
 from clickweave.sources.tables import read_table
 
 
@@ -34,3 +46,45 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]), shingle=4, percent=85)
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_texts(read_table(spark, folder, "documents", ["doc_id", "text"]), held_out)
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    result = sentence_pieces.encode(read_table(spark, folder, "documents", ["doc_id", "text"]), _tokenizer("piece_bpe_32k.model"), full=False)
+    return result.select("doc_id", "encoded.n_tokens", "encoded.ids_sha256", "encoded.decoded_sha256")
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names, and the licence sentences it has."""
+    return license_rules.find_licences(read_table(spark, folder, "documents", ["doc_id", "text"])).select("doc_id", "licence.licences", "licence.sentences")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from labels of four fifths of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).where(~held_out)
+    result = toxicity.score_toxicity(read_table(spark, folder, "documents", ["doc_id", "text"]), labels)
+    return result.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "toxicity.score", "toxicity.predicted")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of each document, and whether it is worth keeping."""
+    result = quality_rules.clean_lines(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_kept_words", "base_failed", "kept")
+    return result.select("doc_id", *(f"quality.{x}" for x in names))
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str, limit: int = 1024) -> DataFrame:
+    """Byte-level BPE tokens of each document, and whether it is longer than a context of ``limit`` tokens."""
+    result = token_counts.count_tokens(read_table(spark, folder, "documents", ["doc_id", "text"]), _tokenizer("byte_bpe_50k.json"))
+    return result.select("doc_id", "counted.n_bytes", "counted.n_tokens", (F.col("counted.n_tokens") > limit).alias("over_limit"))

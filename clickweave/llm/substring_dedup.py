@@ -97,7 +97,7 @@ def _shared_windows(window: int):
     return make
 
 
-def _removed(window: int, into: str, schema: pa.Schema):
+def _removed(window: int, in_place: bool, into: str, schema: pa.Schema):
     def make(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
         names, first = windows(words, window)
         text, earlier = owner(words.offsets, first), batch.column("earlier")
@@ -106,7 +106,7 @@ def _removed(window: int, into: str, schema: pa.Schema):
         gone = covered(start, np.full(len(start), window), len(words.hashes))
         before = np.concatenate(([0], np.cumsum(gone)))[words.offsets]
         result = pa.StructArray.from_arrays(
-            [pa.array(np.diff(words.offsets)), pa.array(np.diff(before)), _kept(words, ~gone)], fields=list(schema.field(into).type))
+            [pa.array(np.diff(words.offsets)), pa.array(np.diff(before)), _left(words, gone) if in_place else _kept(words, ~gone)], fields=list(schema.field(into).type))
         return pa.RecordBatch.from_arrays([result if x.name == into else batch.column(x.name) for x in schema], schema=schema)
 
     return make
@@ -126,6 +126,15 @@ def _kept(words: Words, kept: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(size), pa.py_buffer(offsets), pa.py_buffer(joined[inside].astype(np.uint8)))
 
 
+def _left(words: Words, gone: np.ndarray) -> pa.Array:
+    """Each text as it was, without the words that are gone and the space behind them."""
+    text = owner(words.offsets, np.arange(len(gone)))
+    behind = np.minimum(np.append(words.starts[1:], len(words.data)), words.texts[text + 1])
+    left = ~covered(words.starts[gone], (behind - words.starts)[gone], len(words.data))
+    offsets = np.concatenate(([0], np.cumsum(left)))[words.texts].astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(words.data[left]))
+
+
 def _first_ids(names: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows (name, id) from lists, and the first and last id of each name that several ids have."""
     rows = names.select(F.explode("names").alias("name"), "id")
@@ -133,12 +142,13 @@ def _first_ids(names: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, ids.where(F.col("first") < F.col("last")).select("name", "first")
 
 
-def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text", window: int = 13, into: str = "deduplicated") -> DataFrame:
+def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text", window: int = 13, into: str = "deduplicated", in_place: bool = False) -> DataFrame:
     """Documents with a struct column ``into``: ``n_words``, ``n_removed`` and ``kept``, the words left.
 
     A word is removed if it lies in ``window`` consecutive words that also stand, in the same order, in
     a document with a smaller id.  Documents are compared as they come, not with what is left of them.
-    ``kept`` has the words that stay, joined by one space.
+    ``kept`` has the words that stay, joined by one space, or if ``in_place`` with the space around them
+    as it was.
 
     Null and empty texts have no words; shorter texts than a window stay whole.  A document without an
     id stays whole and removes nothing.  Rows that repeat an id remove nothing from each other.  A
@@ -165,5 +175,5 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
     given = documents.select(F.struct("*").alias("document"), F.col(id).alias("id"), F.col(text).alias("text"))
     schema = T.StructType([given.schema["document"], T.StructField("result", RESULT)])
     result = given.join(earlier, F.col("id") == F.col("of"), "left").mapInArrow(
-        _each_chunk(_removed(window, "result", to_arrow_schema(schema)), "text"), schema)
+        _each_chunk(_removed(window, in_place, "result", to_arrow_schema(schema)), "text"), schema)
     return result.select("document.*", F.col("result").alias(into))

@@ -6,7 +6,7 @@ hashes of their content, which are the same in every task and every run.
 """
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -91,11 +91,15 @@ def split_words(texts: pa.Array, separators: bytes = SPACE, lower: bool = False)
     first[at] = True
     starts = np.flatnonzero(inside & (first[:-1] | ~np.concatenate(([False], inside[:-1]))))
     ends = np.flatnonzero(inside & (first[1:] | ~np.concatenate((inside[1:], [False])))) + 1
+    return Words(data, np.searchsorted(starts, at), starts, ends, span_hashes(data, lower)(starts, ends), at)
+
+
+def span_hashes(data: np.ndarray, lower: bool = False) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes any spans of bytes, given their starts and ends."""
     power, inverse = _powers_up_to(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values(lower)[data] * power[: len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
-    return Words(data, np.searchsorted(starts, at), starts, ends, hashes, at)
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[starts])
 
 
 def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -42,6 +42,10 @@ def test_same_as_plain_comparison(spark):
     key = lambda r: (r[0] is None, r[0] or 0, *r[1:])
     result = sorted(((r["doc_id"], *r["deduplicated"]) for r in found.collect()), key=key)
     assert result == sorted(expected(rows, 13), key=key)
+    for row in remove_repeats(documents, in_place=True).collect():
+        kept = row["deduplicated"]["kept"]
+        assert row["deduplicated"]["n_removed"] or kept == (row["text"] or "")
+        assert (row["doc_id"], *row["deduplicated"][:2], " ".join(WORD.findall(kept))) in result
 
 
 def test_no_rows(spark):
