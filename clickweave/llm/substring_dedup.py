@@ -2,8 +2,8 @@
 
 Recompression (``recompression.py``) gives every window of words an anchor, a symbol that is the same
 wherever the window stands.  A first Spark round names the anchors of all documents and keeps those
-that several documents share; a second round compares the windows around shared anchors in full.
-Most text has no shared anchor and is shuffled no further.
+that several texts share; a second round compares the windows around shared anchors in full.  Most
+text has no shared anchor and is compared no further.
 """
 from __future__ import annotations
 
@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickweave.llm.bitmaps import bitmap, contains
+from clickweave.llm.components import saved
 from clickweave.llm.recompression import anchors
 from clickweave.llm.words import Words, chunks, covered, mix, owner, ranges, split_words, windows
 
+#: Bits of the broadcast bitmap of documents that lose words: 8 MB.
+TOUCHED_BITS = 1 << 26
+
 _ODD = np.uint64(1)
 
 RESULT = T.StructType([
@@ -28,7 +33,7 @@ RESULT = T.StructType([
 
 
 def _text_names(words: Words) -> np.ndarray:
-    """A name for the words of each whole text; odd, where names of anchors are even."""
+    """A name for the words of each whole text; odd, where names of windows are even."""
     counts = np.diff(words.offsets).astype(np.uint64)
     place = np.arange(len(words.hashes)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(words.hashes + mix(place.astype(np.uint64))))))
@@ -69,34 +74,49 @@ def _each_chunk(make: Callable[[pa.RecordBatch, Words], pa.RecordBatch], text: s
     return run
 
 
-def _names(window: int):
-    """The anchors of each document's windows, and the name of its whole text if that has a window."""
+def _anchors(window: int):
+    """The anchors of each document's windows, and the name of its whole text."""
 
     def make(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
         first = _windows_of(words, window)
-        texts = np.flatnonzero(np.diff(words.offsets) >= window)
-        values = np.concatenate((anchors(words.hashes, words.offsets, first, window) & ~_ODD, _text_names(words)[texts]))
-        lists = _lists(values, np.concatenate((owner(words.offsets, first), texts)), batch.num_rows)
-        return pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "names"])
+        lists = _lists(anchors(words.hashes, words.offsets, first, window), owner(words.offsets, first), batch.num_rows)
+        return pa.RecordBatch.from_arrays([pa.array(_text_names(words).view(np.int64)), lists], ["text", "anchors"])
 
     return make
 
 
-def _shared_windows(window: int):
-    """The windows of each document that have a shared anchor; none of a document that is a copy."""
+def _shared_windows(window: int, shared, repeated=None):
+    """The windows of each document that have a shared anchor, and the name of its whole text.
+
+    Once it is known which names are repeated, only those.
+    """
 
     def make(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
-        first = _windows_of(words, window)
-        text = owner(words.offsets, first)
-        shared = batch.column("shared")
-        copy = _member(_text_names(words), np.arange(batch.num_rows), shared)
-        wanted = _member(anchors(words.hashes, words.offsets, first, window) & ~_ODD, text, shared) & ~copy[text]
-        names, _ = windows(words, window)
-        return pa.RecordBatch.from_arrays([batch.column("id"), _lists(names[wanted] & ~_ODD, text[wanted], batch.num_rows)], ["id", "names"])
+        names, first = windows(words, window)
+        names, texts = names & ~_ODD, np.flatnonzero(np.diff(words.offsets) >= window)
+        wanted = contains(repeated.value, names) if repeated else np.ones(len(names), bool)
+        if wanted.any():
+            wanted &= contains(shared.value, anchors(words.hashes, words.offsets, first, window))
+        names = np.concatenate((names[wanted], _text_names(words)[texts]))
+        text = np.concatenate((owner(words.offsets, first[wanted]), texts))
+        if repeated:
+            kept = contains(repeated.value, names)
+            names, text = names[kept], text[kept]
+        return pa.RecordBatch.from_arrays([batch.column("id"), _lists(names, text, batch.num_rows)], ["id", "names"])
 
     return make
 
 
+def _touched(touched, inside: bool):
+    """Documents that the bitmap ``touched`` lets through, or the others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(contains(touched.value, batch.column("hash").to_numpy()) == inside))
+
+    return run
+
+
 def _removed(window: int, in_place: bool, into: str, schema: pa.Schema):
     def make(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
         names, first = windows(words, window)
@@ -135,13 +155,6 @@ def _left(words: Words, gone: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(words.data[left]))
 
 
-def _first_ids(names: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows (name, id) from lists, and the first and last id of each name that several ids have."""
-    rows = names.select(F.explode("names").alias("name"), "id")
-    ids = rows.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    return rows, ids.where(F.col("first") < F.col("last")).select("name", "first")
-
-
 def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text", window: int = 13, into: str = "deduplicated", in_place: bool = False) -> DataFrame:
     """Documents with a struct column ``into``: ``n_words``, ``n_removed`` and ``kept``, the words left.
 
@@ -160,20 +173,23 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
     listed = T.StructType([T.StructField("id", texts.schema["id"].dataType), T.StructField("names", T.ArrayType(T.LongType()))])
 
-    rows, shared = _first_ids(texts.mapInArrow(_each_chunk(_names(window), "text"), listed))
-    # The name of a whole text marks its copies, not the first document that has it.
-    is_text = F.col("name").bitwiseAND(1) == 1
-    marks = rows.join(shared, "name").where(~is_text | (F.col("id") > F.col("first")))
-    shared_anchors = marks.groupBy("id").agg(F.collect_set("name").alias("shared"))
-
-    candidates = texts.join(shared_anchors, "id").mapInArrow(_each_chunk(_shared_windows(window), "text"), listed)
-    rows, repeated = _first_ids(candidates)
-    earlier = rows.join(repeated, "name").where(F.col("id") > F.col("first")).select("id", "name")
-    copies = marks.where(is_text).select("id", "name")
-    earlier = earlier.union(copies).groupBy(F.col("id").alias("of")).agg(F.collect_set("name").alias("earlier"))
-
-    given = documents.select(F.struct("*").alias("document"), F.col(id).alias("id"), F.col(text).alias("text"))
+    # Copies of a text are found by its name, so what only they share is not compared.
+    found = texts.select("text").mapInArrow(_each_chunk(_anchors(window), "text"), "text bigint, anchors array<bigint>")
+    found = found.select(F.explode("anchors").alias("anchor"), "text").groupBy("anchor").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap(found.where("low < high"), F.col("anchor")))
+
+    name = lambda repeated=None: texts.mapInArrow(_each_chunk(_shared_windows(window, shared, repeated), "text"), listed).select(F.explode("names").alias("name"), "id")
+    first = saved(name().groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("name", "first"))
+    repeated = texts.sparkSession.sparkContext.broadcast(bitmap(first, F.col("name")))
+    earlier = name(repeated).join(first, "name").where("id > first").groupBy(F.col("id").alias("of")).agg(F.collect_set("name").alias("earlier"))
+    earlier = saved(earlier)
+
+    # Only documents that lose words are shuffled to meet what they lose.
+    touched = texts.sparkSession.sparkContext.broadcast(bitmap(earlier, F.xxhash64("of"), TOUCHED_BITS))
+    given = documents.select(F.struct("*").alias("document"), F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(id).alias("hash"))
+    whole, cut = (given.mapInArrow(_touched(touched, inside), given.schema) for inside in (False, True))
+    met = cut.join(earlier, F.col("id") == F.col("of"), "left").drop("of").unionByName(whole, allowMissingColumns=True)
     schema = T.StructType([given.schema["document"], T.StructField("result", RESULT)])
-    result = given.join(earlier, F.col("id") == F.col("of"), "left").mapInArrow(
+    result = met.mapInArrow(
         _each_chunk(_removed(window, in_place, "result", to_arrow_schema(schema)), "text"), schema)
     return result.select("document.*", F.col("result").alias(into))
