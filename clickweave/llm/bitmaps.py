@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 32 MB.
-BITS = 1 << 28
+#: 8 MB.
+BITS = 1 << 26
 _SEGMENT_BITS = 15
 
 

@@ -28,6 +28,10 @@ WIDTH = 8
 SCALE = 20.0
 #: Training documents that must have an n-gram.
 SEEN = 5
+#: How far an n-gram's log odds must be from even.
+TELLING = 0.7
+#: Training documents that are taken apart at one time.
+PART = 100
 
 TOXICITY = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
 
@@ -76,29 +80,50 @@ def passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.offsets[text] + part * count[text] // parts[text], offsets
 
 
+def _entries(texts: pa.Array) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """Text, passage, bucket and share of every n-gram of some texts, and the passages of each text."""
+    words = split_words(texts, lower=True)
+    first, of_text = passages(words)
+    parts = np.diff(of_text)
+    if not len(words.hashes):
+        none = np.zeros(0, np.int64)
+        return (none, none, none, np.zeros(0)), parts
+    grams, of_word = subwords(words)
+    size = np.concatenate((first[1:], [len(words.hashes)])) - first
+    passage = np.repeat(np.arange(len(first)), size)
+    count = np.diff(of_word)
+    share = np.repeat(1 / (count * size[passage]), count)
+    passage = np.repeat(passage, count)
+    return (np.repeat(np.arange(len(texts)), parts)[passage], passage, grams, share), parts
+
+
 def train(texts: pa.Array, toxic: np.ndarray, steps: int = 60, rate: float = 0.3, decay: float = 1e-5, seed: int = 1) -> Model:
     """Train n-gram vectors and softmax together, each document by its passage that looks worst so far."""
-    words = split_words(texts, lower=True)
-    if not len(words.hashes) or len(set(toxic.tolist())) < 2:
+    if len(set(toxic.tolist())) < 2:
         share = float(np.mean(toxic)) if len(toxic) else 0.5
         return Model(np.zeros(BUCKETS, np.float32), float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    grams, of_word = subwords(words)
-    first, of_text = passages(words)
-    ends = np.concatenate((first[1:], [len(words.hashes)]))
-    size = np.maximum(ends - first, 1)
-    word = np.repeat(np.arange(len(words.hashes)), np.diff(of_word))
-    passage = np.repeat(np.arange(len(first)), ends - first)[word]
-    share = 1 / (np.diff(of_word)[word] * size[passage])
-    # One entry for each passage and n-gram; those of a single document teach nothing about others.
-    key, at = np.unique(passage * BUCKETS + grams, return_inverse=True)
-    share = np.bincount(at, share).astype(np.float32)
-    passage, gram = key // BUCKETS, key % BUCKETS
-    document = np.repeat(np.arange(len(texts)), np.diff(of_text))[passage]
-    pairs = np.unique(document * BUCKETS + gram)
-    documents = np.bincount(pairs % BUCKETS, minlength=BUCKETS)
-    of_toxic = np.bincount(pairs % BUCKETS, toxic[pairs // BUCKETS], minlength=BUCKETS)
-    kept = documents[gram] >= SEEN
-    passage, gram, share = passage[kept], gram[kept], share[kept]
+    documents, of_toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for start in range(0, len(texts), PART):
+        text, _, gram, _ = _entries(texts.slice(start, PART))[0]
+        pairs = np.unique(text * BUCKETS + gram)
+        documents += np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+        of_toxic += np.bincount(pairs % BUCKETS, toxic[start + pairs // BUCKETS], minlength=BUCKETS)
+    odds = np.log((of_toxic + 1) / (toxic.sum() + 2)) - np.log((documents - of_toxic + 1) / ((~toxic).sum() + 2))
+    # Most n-grams are as common in either kind of document, and rare ones teach nothing about others.
+    telling = (documents >= SEEN) & (np.abs(odds) >= TELLING)
+    passage, gram, share, counts = [], [], [], []
+    for start in range(0, len(texts), PART):
+        (_, own, grams, shares), parts = _entries(texts.slice(start, PART))
+        kept = telling[grams]
+        key, at = np.unique(own[kept] * BUCKETS + grams[kept], return_inverse=True)
+        passage.append((key // BUCKETS + sum(map(np.sum, counts))).astype(np.int32))
+        gram.append((key % BUCKETS).astype(np.int32))
+        share.append(np.bincount(at, shares[kept], minlength=len(key)).astype(np.float32))
+        counts.append(parts)
+    passage, gram, share = map(np.concatenate, (passage, gram, share))
+    if not len(gram):
+        return Model(np.zeros(BUCKETS, np.float32), 0.0)
+    of_text = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
     used, gram = np.unique(gram, return_inverse=True)
     by_gram = np.argsort(gram, kind="stable")
     gram_starts = np.searchsorted(gram[by_gram], np.arange(len(used)))
@@ -107,16 +132,15 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 60, rate: float = 0.3
     vectors = chance.normal(0, 0.1, (len(used), WIDTH)).astype(np.float32)
     softmax = chance.normal(0, 0.1, WIDTH).astype(np.float32)
     # The first direction starts as the log odds of the documents that have an n-gram.
-    odds = np.log((of_toxic + 1) / (toxic.sum() + 2)) - np.log((documents - of_toxic + 1) / ((~toxic).sum() + 2))
     vectors[:, 0], softmax[0] = 0.2 * odds[used], 1.0
     speed = [np.zeros_like(vectors), np.zeros_like(softmax)]
     bias = bias_speed = 0.0
     balance = np.where(toxic, 0.35 / max(1, toxic.sum()), 0.65 / max(1, (~toxic).sum()))
     text = np.repeat(np.arange(len(texts)), np.diff(of_text))
     for _ in range(steps):
-        logits = np.bincount(passage, share * (vectors @ softmax)[gram], minlength=len(first)) * SCALE + bias
+        logits = np.bincount(passage, share * (vectors @ softmax)[gram], minlength=of_text[-1]) * SCALE + bias
         worst = np.lexsort((logits, text))[of_text[1:] - 1]
-        error = np.zeros(len(first))
+        error = np.zeros(of_text[-1])
         error[worst] = (1 / (1 + np.exp(-logits[worst])) - toxic) * balance
         pull = np.add.reduceat((error[passage] * share)[by_gram], gram_starts) * SCALE
         speed[0] = 0.9 * speed[0] - rate * (np.outer(pull, softmax) + decay * vectors)
