@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.text import trim_control
 
 MS_PER_DAY = 86_400_000
+DAYS_PER_400_YEARS = 146_097
 
 
 def is_valid_click(user: str = "user_name", url: str = "url", ts: str = "ts_ms") -> Column:
@@ -24,17 +25,26 @@ def millis_text(ms: Column | str) -> Column:
 
     The fraction keeps the milliseconds without trailing zeros but at least
     one digit: 1000 gives ``1970-01-01 00:00:01.0``, 1120 gives ``...01.12``.
+    Every bigint has a text: years beyond 9999 have a plus sign before them,
+    and years before year 1 count backwards from it.
     The result does not depend on the session time zone.  Null stays null.
     """
     ms = F.col(ms) if isinstance(ms, str) else ms
-    day = F.floor(ms / F.lit(MS_PER_DAY)).cast("int")
+    rest = ms % F.lit(MS_PER_DAY)
+    day = F.round((ms - rest) / F.lit(MS_PER_DAY)).cast("bigint") - F.when(rest < 0, 1).otherwise(0)
     in_day = F.pmod(ms, F.lit(MS_PER_DAY))
+    # The calendar repeats every 400 years, which keeps the date itself in range.
+    date = F.date_from_unix_date(F.pmod(day, F.lit(DAYS_PER_400_YEARS)).cast("int"))
+    year = F.year(date) + 400 * F.floor(day / F.lit(DAYS_PER_400_YEARS))
+    year = F.when(year > 0, year).otherwise(1 - year)
+    year_text = F.when(year > 9999, F.concat(F.lit("+"), year.cast("string"))).otherwise(F.lpad(year.cast("string"), 4, "0"))
     frac = F.regexp_replace(F.lpad(F.pmod(in_day, F.lit(1000)).cast("string"), 3, "0"), r"0{1,2}\z", "")
     return F.when(
         ms.isNotNull(),
         F.format_string(
-            "%s %02d:%02d:%02d.%s",
-            F.date_format(F.date_from_unix_date(day), "yyyy-MM-dd"),
+            "%s-%s %02d:%02d:%02d.%s",
+            year_text,
+            F.date_format(date, "MM-dd"),
             (in_day / F.lit(3_600_000)).cast("int"),
             (F.pmod(in_day, F.lit(3_600_000)) / F.lit(60_000)).cast("int"),
             (F.pmod(in_day, F.lit(60_000)) / F.lit(1000)).cast("int"),

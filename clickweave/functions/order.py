@@ -5,10 +5,8 @@ order.  Rather than one task scanning every row, rows are cut into contiguous
 ranges of the order column with about the same number of rows each.  The cut
 points come from ``percentile_approx``; their number is a parameter, so what
 reaches the driver is bounded.  The bucket of a row is found by binary
-search, with no join and no Python: for up to ``TREE_LIMIT`` buckets as one
-balanced comparison expression (compiled by whole-stage code generation),
-above that with Spark ML's ``Bucketizer``, whose plan stays small however
-many cut points there are.
+search with Spark ML's ``Bucketizer``, with no join and no Python; its plan
+stays small however many cut points there are.
 """
 
 from __future__ import annotations
@@ -16,9 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 16_384
-TREE_LIMIT = 256
-
 
 def order_bounds(df: DataFrame, column: str, buckets: int) -> list:
     """Up to ``buckets - 1`` increasing cut points that split ``column`` evenly.
@@ -31,7 +26,7 @@ def order_bounds(df: DataFrame, column: str, buckets: int) -> list:
 
 def order_bounds_and(df: DataFrame, column: str, buckets: int, **aggregates: Column) -> tuple[list, dict]:
     """``order_bounds`` plus other one-row aggregates computed in the same pass."""
-    buckets = max(1, min(int(buckets), MAX_BUCKETS))
+    buckets = max(1, int(buckets))
     cols = [a.alias(k) for k, a in aggregates.items()]
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
@@ -62,25 +57,15 @@ def bucket_of(value: Column | str, bounds: list) -> Column:
     return build(0, len(bounds)).cast("int")
 
 
-def _tree_sql(column: str, bounds: list) -> str:
-    def build(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi + 1) // 2
-        return f"CASE WHEN `{column}` < {int(bounds[mid - 1])}L THEN {build(lo, mid - 1)} ELSE {build(mid, hi)} END"
-
-    return f"CAST({build(0, len(bounds))} AS INT)"
-
-
 def with_bucket(df: DataFrame, column: str, bounds: list, name: str) -> DataFrame:
     """Add ``name``: the bucket of integer column ``column`` among increasing ``bounds``.
 
     Monotone in the column, so each bucket is a contiguous range; null goes
-    to the last bucket.  Larger bound lists use ``Bucketizer`` on the value
-    as a double: rounding is monotone, so buckets stay contiguous ranges.
+    to the last bucket.  Values are compared as doubles: rounding is monotone,
+    so buckets stay contiguous ranges.
     """
-    if len(bounds) + 1 <= TREE_LIMIT:
-        return df.withColumn(name, F.expr(_tree_sql(column, bounds)))
+    if not bounds:
+        return df.withColumn(name, F.lit(0))
     from pyspark.ml.feature import Bucketizer
 
     splits = sorted({float(b) for b in bounds})

@@ -161,7 +161,7 @@ def user_mean_time(df: DataFrame, size: int = 10_000) -> DataFrame:
     agg = v.groupBy("user_name", floor_to("ts_ms", size).alias("window_start")).agg(
         F.sum(F.col("ts_ms").cast("decimal(38,0)")).alias("_s"), F.count(F.lit(1)).alias("_n")
     )
-    mean = F.floor(F.col("_s") / F.col("_n")).cast("bigint")
+    mean = F.expr("_s div cast(_n as decimal(20, 0)) - if(_s % cast(_n as decimal(20, 0)) < 0, 1, 0)").cast("bigint")
     return agg.select(
         "user_name",
         "window_start",

@@ -80,33 +80,6 @@ def user_sessions(clicks: DataFrame, gap: str = "2 seconds", delay: str = "2 sec
     )
 
 
-def top_urls_sliding(
-    clicks: DataFrame, n: int = 2, size: str = "10 seconds", slide: str = "5 seconds", delay: str = "0 seconds"
-) -> DataFrame:
-    """Top n URLs per sliding window with a watermark, one final ranking per window.
-
-    Two chained aggregations in append mode: counts per (window, url), then
-    per window the n best as a sorted list, exploded into ranked rows.  The
-    second level holds one row per URL of a window, never raw clicks.
-    """
-    v = valid_clicks(clicks).withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay)
-    counts = v.groupBy(F.window("ts", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = counts.groupBy("w").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), F.col("url").alias("url")))), 1, n).alias("top")
-    )
-    return ranked.select(
-        F.unix_millis("w.start").alias("window_start"),
-        F.unix_millis("w.end").alias("window_end"),
-        F.posexplode("top").alias("pos", "e"),
-    ).select(
-        "window_start",
-        "window_end",
-        (F.col("pos") + 1).cast("int").alias("rnk"),
-        F.col("e.url").alias("url"),
-        (-F.col("e.neg")).alias("cnt"),
-    )
-
-
 def user_max_timestamp(clicks: DataFrame) -> DataFrame:
     """Per user, the highest ts_ms so far and the URL of the first click to arrive.
 

@@ -151,8 +151,4 @@ class ExactWindowJob:
     def result(self, spark: SparkSession) -> DataFrame:
         """Everything emitted: all batches plus the end-of-input flush."""
         emitted = runner.read_batches(spark, self.out_path, self.output_schema).drop(runner.BATCH)
-        try:
-            flushed = spark.read.schema(self.output_schema).parquet(f"{self.out_path}_flush")
-        except Exception:
-            flushed = spark.createDataFrame([], self.output_schema)
-        return emitted.unionByName(flushed)
+        return emitted.unionByName(runner.read_written(spark, f"{self.out_path}_flush", self.output_schema))

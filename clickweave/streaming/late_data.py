@@ -161,11 +161,7 @@ class LateDataJob:
 
     def result(self, spark: SparkSession) -> DataFrame:
         emitted = runner.read_batches(spark, self.out_path, VIEWS).drop(runner.BATCH)
-        try:
-            flushed = spark.read.schema(VIEWS).parquet(f"{self.out_path}_flush")
-        except Exception:
-            flushed = spark.createDataFrame([], VIEWS)
-        return emitted.unionByName(flushed)
+        return emitted.unionByName(runner.read_written(spark, f"{self.out_path}_flush", VIEWS))
 
     def side_output(self, spark: SparkSession) -> DataFrame:
         return runner.read_batches(spark, self.late_path, CLICKS).drop(runner.BATCH)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,10 +32,10 @@ def start_batches(
     return w.start()
 
 
-def await_done(query: StreamingQuery, timeout_s: float = 3600.0) -> None:
-    """Wait for a bounded (available-now) run to finish; stop it on timeout."""
+def await_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for a bounded (available-now) run to finish, however long it takes unless ``timeout_s`` is given."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:
@@ -48,13 +49,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All batches written by ``write_batch`` (with a ``batch_id`` column); empty if none."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+    return read_written(spark, path, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A folder that a job may not have written yet: then it is empty.  Any other failure is raised."""
     try:
-        return spark.read.schema(full).parquet(path)
-    except Exception as err:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def latest_per_key(batches: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:

@@ -124,10 +124,7 @@ class EventTimeTimerJob:
 
     def result(self, spark: SparkSession) -> DataFrame:
         rows = runner.read_batches(spark, self.out_path, EVENT_ROWS).drop(runner.BATCH)
-        try:
-            rows = rows.unionByName(spark.read.schema(EVENT_ROWS).parquet(f"{self.out_path}_flush"))
-        except Exception:
-            pass
+        rows = rows.unionByName(runner.read_written(spark, f"{self.out_path}_flush", EVENT_ROWS))
         return earliest_per_timer(rows)
 
 
@@ -170,8 +167,5 @@ class ProcessingTimeTimerJob:
 
     def result(self, spark: SparkSession) -> DataFrame:
         rows = runner.read_batches(spark, self.out_path, CLOCK_ROWS).drop(runner.BATCH)
-        try:
-            rows = rows.unionByName(spark.read.schema(CLOCK_ROWS).parquet(f"{self.out_path}_flush"))
-        except Exception:
-            pass
+        rows = rows.unionByName(runner.read_written(spark, f"{self.out_path}_flush", CLOCK_ROWS))
         return rows.filter(F.col("kind") == "click").unionByName(rows.filter(F.col("kind") == "timer").distinct())

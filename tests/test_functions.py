@@ -76,13 +76,13 @@ def test_parse_null_line(spark):
 
 
 def test_bucket_paths_agree(spark):
-    from clickweave.functions.order import TREE_LIMIT, bucket_of, with_bucket
+    from clickweave.functions.order import bucket_of, with_bucket
 
     values = spark.range(0, 20_000).select((F.xxhash64("id") % 10**15).alias("v")).union(
         spark.createDataFrame([(None,)], "v bigint")
     )
     small = list(range(-10**15, 10**15, 2 * 10**15 // 50))
-    large = list(range(-10**15, 10**15, 2 * 10**15 // (TREE_LIMIT * 2)))
+    large = list(range(-10**15, 10**15, 2 * 10**15 // 512))
     for bounds in (small, large):
         got = with_bucket(values, "v", bounds, "b").withColumn("want", bucket_of("v", bounds))
         assert got.filter(~F.col("b").eqNullSafe(F.col("want"))).count() == 0
