@@ -14,30 +14,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.session import shuffle_partitions
 
-def order_bounds(df: DataFrame, column: str, buckets: int) -> list:
-    """Up to ``buckets - 1`` increasing cut points that split ``column`` evenly.
+#: The most accurate quantile sketch there is.  Cut points decide only how even buckets are.
+MAX_SKETCH = 65_535
 
-    Runs one aggregation job over the column.  Returns at most ``buckets - 1``
-    values, whatever the size of the data.
+
+def order_bounds(df: DataFrame, column: str, buckets: int) -> list[int]:
+    """Up to ``buckets - 1`` increasing cut points that split an integer ``column`` about evenly.
+
+    Runs one aggregation job over the column, which reads every row.
     """
-    return order_bounds_and(df, column, buckets)[0]
-
-
-def order_bounds_and(df: DataFrame, column: str, buckets: int, **aggregates: Column) -> tuple[list, dict]:
-    """``order_bounds`` plus other one-row aggregates computed in the same pass."""
-    buckets = max(1, int(buckets))
-    cols = [a.alias(k) for k, a in aggregates.items()]
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        accuracy = max(10_000, 20 * buckets)
-        cols.append(F.percentile_approx(F.col(column), probs, accuracy).alias("_q"))
-    if not cols:
-        return [], {}
-    row = df.agg(*cols).first()
-    values = row["_q"] if buckets > 1 and row is not None else None
-    extra = {k: (row[k] if row is not None else None) for k in aggregates}
-    return (sorted({v for v in values if v is not None}) if values else []), extra
+    return order_bounds_and_max(df, column, buckets, column)[0] if buckets > 1 else []
+
+
+def order_bounds_and_max(df: DataFrame, column: str, buckets: int, of: str) -> tuple[list[int], int | None]:
+    """``order_bounds`` and the greatest value of the column ``of``, from the same pass."""
+    size = min(MAX_SKETCH, max(1_000, 20 * buckets))
+    group = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(df.sparkSession)))
+    values = df.select(group.alias("part"), F.col(column).cast("bigint").alias("value"), F.col(of).alias("of"))
+    parts = values.groupBy("part").agg(F.kll_sketch_agg_bigint("value", size).alias("sketch"), F.max("of").alias("of"))
+    whole = parts.agg(F.kll_merge_agg_bigint("sketch", size).alias("sketch"), F.max("of").alias("of"))
+    ranks = F.lit([i / buckets for i in range(1, buckets)] or [0.5])
+    cuts = F.when(F.kll_sketch_get_n_bigint("sketch") > 0, F.kll_sketch_get_quantile_bigint("sketch", ranks))
+    row = whole.select(cuts.alias("cuts"), "of").first()
+    return sorted(set(row["cuts"] or [])) if buckets > 1 else [], row["of"]
 
 
 def bucket_of(value: Column | str, bounds: list) -> Column:

@@ -15,11 +15,9 @@ from clickweave.operators.running import running_count
 def shard_by_key(df: DataFrame, key: str = "user_name", n: int = 4) -> DataFrame:
     """Equal keys get equal shards (a hash of the key); null keys share one shard.
 
-    Rows are also repartitioned on the shard, so each shard is written by one
-    task.  Note that a hot key makes its shard large -- that is what keying means.
+    A hot key makes its shard large, but every task writes its own part of it.
     """
-    shard = F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
-    return df.withColumn("shard", shard).repartition(n, "shard")
+    return df.withColumn("shard", F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int"))
 
 
 def shard_evenly(df: DataFrame, n: int = 4, order: str = "seq") -> DataFrame:
@@ -53,6 +51,15 @@ def replicate_to_shards(df: DataFrame, n: int = 4) -> DataFrame:
     )
 
 
-def write_shards(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Write rows in one folder per shard (``shard=<i>``)."""
-    df.write.mode(mode).partitionBy("shard").format(fmt).save(path)
+def write_shards(df: DataFrame, path: str, n: int) -> DataFrame:
+    """Write rows as Parquet with one folder for each shard 0..n-1 (``shard=<i>``), and read them back.
+
+    Shards without rows get a folder too.  Rows are not shuffled: each task adds a file to every shard
+    that it has rows of, so a large shard is written by many tasks.  ``path`` must not hold shards yet.
+    """
+    spark = df.sparkSession
+    none = spark.createDataFrame([], df.drop("shard").schema)
+    for shard in range(n):
+        none.write.parquet(f"{path}/shard={shard}")
+    df.write.mode("append").partitionBy("shard").parquet(path)
+    return spark.read.parquet(path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import arrival, lateness, layout, projections, ranking, sessions, timers, windows, words
+from clickweave.session import scratch_path
 from clickweave.sources import logs, topics
 from clickweave.sources.tables import read_clicks, read_table
 
@@ -214,25 +215,24 @@ def click_messages(spark: SparkSession, folder: str, name: str = "Rot") -> DataF
 
 
 def shard_clicks_by_user(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
-    """Shard per user: seq, user_name, shard."""
-    return layout.shard_by_key(_clicks(spark, folder, "seq", "user_name"), "user_name", n).select(
-        "seq", "user_name", "shard"
-    )
+    """Write one shard per group of users; returns what the shards hold: seq, user_name, shard."""
+    sharded = layout.shard_by_key(_clicks(spark, folder, "seq", "user_name"), "user_name", n)
+    return layout.write_shards(sharded, scratch_path(spark, "shards-by-user"), n)
 
 
 def shard_clicks_evenly(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
-    """Round-robin shards: seq, shard."""
-    return layout.shard_evenly(_clicks(spark, folder, "seq"), n).select("seq", "shard")
+    """Write shards of equal size; returns what they hold: seq, shard."""
+    return layout.write_shards(layout.shard_evenly(_clicks(spark, folder, "seq"), n), scratch_path(spark, "even-shards"), n)
 
 
 def shard_clicks_by_rule(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
-    """Shard = seq mod 2 out of n: seq, shard."""
-    return layout.shard_by_rule(_clicks(spark, folder, "seq"), None, n).select("seq", "shard")
+    """Write each click to shard ``seq mod 2`` out of n; returns what the shards hold: seq, shard."""
+    return layout.write_shards(layout.shard_by_rule(_clicks(spark, folder, "seq"), None, n), scratch_path(spark, "shards-by-rule"), n)
 
 
 def replicate_clicks_to_shards(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
-    """Every click in every shard: seq, shard."""
-    return layout.replicate_to_shards(_clicks(spark, folder, "seq"), n).select("seq", "shard")
+    """Write every click to every shard; returns what the shards hold: seq, shard."""
+    return layout.write_shards(layout.replicate_to_shards(_clicks(spark, folder, "seq"), n), scratch_path(spark, "replicated-shards"), n)
 
 
 # Text ----------------------------------------------------------------------------

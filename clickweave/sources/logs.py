@@ -7,7 +7,7 @@ rejected equals the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.clicks import event_text, parse_click_line
@@ -68,8 +68,22 @@ def write_normalized_logs(lines: DataFrame, text_path: str, quarantine_path: str
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as lines: file_name, value (one row per line, without the newline)."""
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), "value")
+    """Text files as lines: line_id, file_name, line_no, value (without the newline).
+
+    ``line_no`` counts from 1 in each file, ``line_id`` over all files in the order of their names.
+    Lines are numbered inside each block that one task reads, and blocks by their line counts, so
+    no task numbers a whole large file.
+    """
+    block = ["file_name", "_block"]
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"), "value")
+    sizes = lines.groupBy(*block).agg(F.count("*").alias("_lines"))
+    earlier = lambda w: F.coalesce(F.sum("_lines").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = sizes.select(*block, earlier(Window.orderBy(*block)).alias("_all"), earlier(Window.partitionBy("file_name").orderBy("_block")).alias("_file"))
+    row = F.row_number().over(Window.partitionBy(*block).orderBy("_at"))
+    return lines.withColumn("_row", row).join(before, block).select(
+        (F.col("_all") + F.col("_row")).alias("line_id"), "file_name", (F.col("_file") + F.col("_row")).alias("line_no"), "value")
 
 
 def stream_text_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickweave.functions.order import order_bounds_and
+from clickweave.functions.order import order_bounds_and_max
 from clickweave.operators.lateness import with_prior_max
 from clickweave.operators.running import running
 from clickweave.operators.windows import valid_clicks, window_starts
@@ -114,7 +114,7 @@ class ExactWindowJob:
 
         clicks = batch.select(*self.order, *[c for c in ("user_name", "url", "ts_ms") if c not in self.order])
         n = self.buckets if self.buckets is not None else shuffle_partitions(spark)
-        bounds, extra = order_bounds_and(valid_clicks(clicks), self.order[0], n, batch_max=F.max("ts_ms"))
+        bounds, batch_max = order_bounds_and_max(valid_clicks(clicks), self.order[0], n, "ts_ms")
         judged = judged_clicks(clicks, prev_max, self.delay_ms, self.buckets, bounds, self.order)
         exploded = judged.withColumn("window_start", F.explode(window_starts("ts_ms", self.size, self.slide)))
         end1 = F.col("window_start") + F.lit(self.size - 1)
@@ -127,7 +127,6 @@ class ExactWindowJob:
             .agg(F.sum("n").cast("bigint").alias("n"))
         )
 
-        batch_max = extra["batch_max"]
         known = [v for v in (prev_max, batch_max) if v is not None]
         new_max = max(known) if known else None
         closed = F.lit(False) if new_max is None else end1 <= F.lit(new_max - self.delay_ms - 1)

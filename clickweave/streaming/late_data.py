@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickweave.functions.order import order_bounds_and
+from clickweave.functions.order import order_bounds_and_max
 from clickweave.operators.lateness import LATE_UPDATE, ON_TIME, TOO_LATE, status_of
 from clickweave.operators.running import running_count
 from clickweave.operators.windows import floor_to, valid_clicks
@@ -86,7 +86,7 @@ class LateDataJob:
         prev_max = carried_max(spark, self.root, batch_id)
         clicks = batch.select("seq", "user_name", "url", "ts_ms")
         n = self.buckets if self.buckets is not None else shuffle_partitions(spark)
-        bounds, extra = order_bounds_and(valid_clicks(clicks), "seq", n, batch_max=F.max("ts_ms"))
+        bounds, batch_max = order_bounds_and_max(valid_clicks(clicks), "seq", n, "ts_ms")
         judged = (
             judged_clicks(clicks, prev_max, self.delay_ms, self.buckets, bounds)
             .withColumn("window_start", floor_to("ts_ms", self.size))
@@ -96,7 +96,6 @@ class LateDataJob:
         state.write_state(judged, self.root, "judged", batch_id)
         judged = spark.read.parquet(state.version_path(self.root, "judged", batch_id))
 
-        batch_max = extra["batch_max"]
         known = [v for v in (prev_max, batch_max) if v is not None]
         new_max = max(known) if known else None
 

@@ -4,7 +4,9 @@ over click rows runs without a partition key."""
 
 import pytest
 
+from clickweave.operators import layout
 from clickweave.plans import batch
+from clickweave.sources.tables import read_clicks
 
 
 def nodes(plan):
@@ -34,7 +36,6 @@ def windows_without_key(df):
         "lateness_summary",
         "event_time_followups",
         "count_window_sliding",
-        "shard_clicks_evenly",
         "batch_word_count",
         "bounded_stream_word_count",
     ],
@@ -48,6 +49,12 @@ def test_no_python_and_partitioned_windows(spark, small_dir, name):
         assert "_bucket" in spec, spec
 
 
+def test_even_shards_are_numbered_without_one_task(spark, small_dir):
+    df = layout.shard_evenly(read_clicks(spark, small_dir, ["seq"]))
+    assert "Python" not in df._jdf.queryExecution().executedPlan().toString()
+    assert all("_bucket" in spec for spec in windows_without_key(df))
+
+
 def test_top_words_window_is_over_n_rows_only(spark, small_dir):
     df = batch.top_words(spark, small_dir)
     plan = df._jdf.queryExecution().sparkPlan().toString()

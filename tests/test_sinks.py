@@ -4,7 +4,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickweave.operators import layout
 from clickweave.sinks import files, jdbc, kv, search
 from clickweave.sources import logs
 from clickweave.streaming.runner import await_done
@@ -68,3 +70,35 @@ def test_strict_ingest_fails_on_bad_line(spark, scratch):
     lines = spark.createDataFrame([(1, "f", 1, "bad")], "line_id bigint, file_name string, line_no bigint, value string")
     with pytest.raises(Exception):
         logs.ingest_click_files(lines, f"{scratch}/c", f"{scratch}/q", strict=True)
+
+
+def test_shards_are_folders_and_large_ones_have_several_files(spark, scratch):
+    clicks = spark.range(100).select(F.col("id").alias("seq"), F.when(F.col("id") > 10, "hot").alias("user_name")).repartition(4)
+    back = layout.write_shards(layout.shard_by_key(clicks, n=4), f"{scratch}/users", 4)
+    assert rows_of(back.select("seq", "user_name")) == rows_of(clicks)
+    hot = back.where("user_name = 'hot'").select("shard").distinct().collect()
+    assert len(hot) == 1
+    assert len([x for x in os.listdir(f"{scratch}/users/shard={hot[0][0]}") if x.endswith(".parquet")]) > 2
+
+    back = layout.write_shards(layout.shard_by_rule(clicks.select("seq"), n=4), f"{scratch}/rule", 4)
+    assert rows_of(back) == bag([(x, x % 2) for x in range(100)])
+    assert sorted(x for x in os.listdir(f"{scratch}/rule") if x.startswith("shard")) == [f"shard={x}" for x in range(4)]
+    assert spark.read.parquet(f"{scratch}/rule/shard=3").count() == 0
+
+
+def test_text_files_are_numbered_across_blocks(spark, scratch):
+    texts = {"a.log": [f"user{x}, ./home, {x}" for x in range(50)], "b.log": ["bad", "Mary, ./cart, 7"]}
+    for name, lines in texts.items():
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        found = logs.read_text_lines(spark, scratch)
+        rows = found.orderBy("line_id").collect()
+        clicks = logs.accepted_clicks(found).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(x["line_id"], x["line_no"], x["value"]) for x in rows] == [
+        (n, no, line) for n, (no, line) in enumerate([x for lines in texts.values() for x in enumerate(lines, 1)], 1)]
+    assert clicks == 51
