@@ -61,6 +61,8 @@ def test_search_documents_as_json(spark, small_dir):
 
 def test_native_session_and_topic_streams_run(spark, small_dir):
     sessions = streams.user_sessions_stream(spark, small_dir)
+    assert not sessions.isEmpty()
     assert sessions.filter(F.col("session_end") <= F.col("session_start")).count() == 0
     top = streams.top_urls_from_topic(spark, small_dir)
+    assert not top.isEmpty()
     assert top.filter((F.col("rnk") < 1) | (F.col("rnk") > 2)).count() == 0
