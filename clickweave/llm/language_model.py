@@ -2,8 +2,10 @@
 
 The filter holds each word pair and each rarer word once for every doubling of its count, so a count is
 read back, to a factor of two, by asking for one level after another until the answer is no.  Tasks build
-it in segments and it is broadcast; its size is a parameter, whatever the size of the corpus.  Counts of
-frequent words are broadcast as they are; they are bounded in number.
+it in segments, each as large as its names need, so its size follows the corpus and no name is left out.
+Segments are broadcast in blocks of bounded size.  If there are several, each block has a pass over the
+texts, which carry the levels found so far.  Counts of frequent words are broadcast as they are; they are
+bounded in number.
 """
 from __future__ import annotations
 
@@ -19,8 +21,12 @@ from clickweave.llm.components import saved
 from clickweave.llm.words import Words, chunks, mix, split_words
 from clickweave.session import shuffle_partitions
 
-#: Bits of the filter: 64 MB.
+#: Bits of the filter that are broadcast at one time: 64 MB.
 BITS = 1 << 29
+#: Bits of the filter for each level of a name; about one in 40 names that are not there seems to be.
+ROOM = 8
+#: Training tokens for each segment, at most about.
+SEGMENT = 1 << 22
 #: Words with exact counts in every task.
 FREQUENT = 500_000
 PROBES = 4
@@ -84,75 +90,111 @@ def _short(names: np.ndarray, segments: int) -> np.ndarray:
     return (names >> np.uint64(33 - segments.bit_length())).astype(np.uint32)
 
 
-def _places(short: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
+def _places(short: np.ndarray, level: int, probe: int, bits: np.ndarray | int) -> np.ndarray:
     """The bit of a segment that one probe of one level looks at."""
-    return mix(short.astype(np.uint64) + np.uint64((level * PROBES + probe + 1) << 32)) % np.uint64(bits)
-
-
-def _segment(bits: int):
-    """The filter bits of one segment.  If it would be over half full, its rarest names are left out."""
-
-    def run(table: pa.Table) -> pa.Table:
-        names = np.frombuffer(b"".join(table["names"].to_pylist()), np.uint32)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-        names, which = np.unique(names, return_inverse=True)
-        levels = np.floor(np.log2(np.bincount(which, counts))).astype(np.int64) + 1
-        of_level = np.bincount(levels)
-        room, least = 0.69 * bits / PROBES, len(of_level)
-        while least > 1 and room >= of_level[least - 1] * (least - 1):
-            least -= 1
-            room -= of_level[least] * least
-        names, levels = names[levels >= least], levels[levels >= least]
-        found = np.zeros(bits, np.uint8)
-        for level in range(1, len(of_level)):
-            for probe in range(PROBES):
-                found[_places(names[levels >= level], level, probe, bits)] = 1
-        return pa.table({"segment": table["segment"][:1], "bits": [np.packbits(found, bitorder="little").tobytes()]}, schema=pa.schema([("segment", pa.int32()), ("bits", pa.binary())]))
+    spread = mix(short.astype(np.uint64) + np.uint64((level * PROBES + probe + 1) << 32)) >> np.uint64(32)
+    return (spread * np.uint64(bits) if isinstance(bits, int) else spread * bits) >> np.uint64(32)
 
-    return run
 
+def _segment(table: pa.Table) -> pa.Table:
+    """The filter bits of one segment, as many as its names need."""
+    names = np.frombuffer(b"".join(table["names"].to_pylist()), np.uint32)
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
+    names, which = np.unique(names, return_inverse=True)
+    levels = np.floor(np.log2(np.bincount(which, counts))).astype(np.int64) + 1
+    bits = -(-int(levels.sum()) * ROOM // 64) * 64
+    found = np.zeros(bits, np.uint8)
+    for level in range(1, levels.max() + 1):
+        for probe in range(PROBES):
+            found[_places(names[levels >= level], level, probe, bits)] = 1
+    return pa.table({"segment": table["segment"][:1], "bits": [np.packbits(found, bitorder="little").tobytes()]}, schema=pa.schema([("segment", pa.int32()), ("bits", pa.binary())]))
+
+
+class Block(NamedTuple):
+    """Neighbouring segments of the filter."""
 
-class Model(NamedTuple):
     bits: np.ndarray
-    segments: int
+    starts: np.ndarray  #: of each segment of the whole filter in ``bits``
+    sizes: np.ndarray  #: bits of each segment; 0 for those of other blocks
+
+    def levels(self, names: np.ndarray) -> np.ndarray:
+        """How many levels of each name the filter holds; 0 for names of other blocks."""
+        segments = len(self.sizes)
+        segment = (names >> np.uint64(65 - segments.bit_length())).astype(np.int64) if segments > 1 else np.zeros(len(names), np.int64)
+        size, level = self.sizes[segment], np.zeros(len(names), np.uint8)
+        live = np.flatnonzero(size)
+        short, start, size = _short(names[live], segments), self.starts[segment[live]], size[live]
+        asked = 1
+        while len(live):
+            for probe in range(PROBES):
+                at = start + _places(short, asked, probe, size)
+                there = (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                live, short, start, size = live[there], short[there], start[there], size[there]
+            level[live] = asked
+            asked += 1
+        return level
+
+
+class Model(NamedTuple):
     words: np.ndarray  #: hashes of frequent words, sorted
     counts: np.ndarray
     total: int  #: training tokens
     different: int
 
-    def count(self, names: np.ndarray) -> np.ndarray:
-        """Counts from the filter: 0, 1, or the middle of the doubling that a count lies in."""
-        size = len(self.bits) * 8 // self.segments
-        start = (names >> np.uint64(65 - self.segments.bit_length())) * np.uint64(size) if self.segments > 1 else np.zeros(len(names), np.uint64)
-        short, level = _short(names, self.segments), np.zeros(len(names), np.int64)
-        live = np.arange(len(names))
-        while len(live):
-            for probe in range(PROBES):
-                at = start[live] + _places(short[live], int(level[live[0]]) + 1, probe, size)
-                live = live[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-                if not len(live):
-                    break
-            level[live] += 1
-        return np.where(level > 1, 0.72 * 2.0**level, level)
-
-    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each token after the one before, and its exact count or -1 for a rarer one."""
+    def exact(self, tokens: np.ndarray) -> np.ndarray:
+        """Exact counts of frequent words, -1 for others."""
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        exact = np.where(self.words[at] == tokens, self.counts[at], -1)
-        count, rare = exact.astype(np.float64), np.flatnonzero(exact < 0)
-        count[rare] = self.count(mix(tokens[rare] * _WORD))
+        return np.where(self.words[at] == tokens, self.counts[at], -1)
+
+    def score(self, exact: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """log10 probability of each token after the one before."""
+        pair, word = _middle(levels).T
+        count = np.where(exact < 0, word, exact)
         before = np.concatenate(([float(self.counts[np.searchsorted(self.words, _END)])], count[:-1]))
         alone = (count + 1) / (self.total + self.different + 1)
-        together = np.minimum(self.count(_pairs(tokens)), np.minimum(before, count))
-        return np.log10((together + PRIOR * alone) / (before + PRIOR)), exact
+        together = np.minimum(pair, np.minimum(before, count))
+        return np.log10((together + PRIOR * alone) / (before + PRIOR))
+
+
+def _middle(levels: np.ndarray) -> np.ndarray:
+    """Counts from levels: 0, 1, or the middle of the doubling that a count lies in."""
+    return np.where(levels > 1, 0.72 * 2.0**levels, levels)
+
+
+def _look_up(model: Model, block: Block, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens, where each text's begin, exact counts, and levels of each token's pair and of rarer words.
+
+    Levels from earlier blocks are in the column ``levels``.
+    """
+    tokens, offsets = _tokens(split_words(batch.column("text"), lower=True))
+    exact = model.exact(tokens)
+    rare = np.flatnonzero(exact < 0)
+    levels = np.zeros((len(tokens), 2), np.uint8)
+    levels[:, 0] = block.levels(_pairs(tokens))
+    levels[rare, 1] = block.levels(mix(tokens[rare] * _WORD))
+    if "levels" in batch.schema.names:
+        levels += np.frombuffer(b"".join(batch.column("levels").to_pylist()), np.uint8).reshape(-1, 2)
+    return tokens, offsets, exact, levels
+
+
+def _mark(model, block):
+    """Texts with the levels that are known after one more block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            _, offsets, _, levels = _look_up(model.value, block.value, batch)
+            found = [levels[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            names = ["id", "text", "held_out"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(found, pa.binary())], [*names, "levels"])
+
+    return run
 
 
-def _score(broadcast):
+def _score(model, block):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = broadcast.value
         for batch in chunks(batches):
-            tokens, offsets = _tokens(split_words(batch.column("text"), lower=True))
-            scores, exact = model.score(tokens)
+            tokens, offsets, exact, levels = _look_up(model.value, block.value, batch)
+            scores = model.value.score(exact, levels)
             text = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
             rare = np.flatnonzero(exact < 0)
             per_text = lambda values, text=text, rows=batch.num_rows: pa.array(np.bincount(text, values, minlength=rows))
@@ -165,8 +207,27 @@ def _score(broadcast):
     return run
 
 
-def train(texts: DataFrame, bits: int = BITS, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
-    """The model of a table with a column ``text``, and its exact word counts (``word``, ``count``)."""
+def _blocks(filters: DataFrame, segments: int, bits: int) -> Iterator[Block]:
+    """The filter in blocks of at most ``bits``, or of one segment; one empty block if there is nothing in it."""
+    sizes = np.zeros(segments, np.uint64)
+    for segment, size in filters.select("segment", F.length("bits")).collect():
+        sizes[segment] = size * 8
+    first = 0
+    while first < segments:
+        starts = np.cumsum(sizes[first:]) - sizes[first:]
+        end = first + max(1, int(np.searchsorted(starts + sizes[first:], bits, side="right")))
+        own = np.zeros((2, segments), np.uint64)
+        own[:, first:end] = starts[: end - first], sizes[first:end]
+        found = np.zeros(int(own[1].sum()) // 8, np.uint8)
+        for row in filters.where(F.col("segment").between(first, end - 1)).toLocalIterator():
+            at = int(own[0, row["segment"]]) // 8
+            found[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+        yield Block(found, *own)
+        first = end
+
+
+def train(texts: DataFrame, bits: int = BITS, frequent: int = FREQUENT) -> tuple[Model, Iterator[Block], DataFrame]:
+    """The model of a table with a column ``text``, its filter, and its exact word counts (``word``, ``count``)."""
     texts = texts.select("text")
     counts = saved(texts.mapInArrow(_word_counts, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count")))
     total, different = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -180,12 +241,10 @@ def train(texts: DataFrame, bits: int = BITS, frequent: int = FREQUENT) -> tuple
         words, known = np.append(words, _END), np.append(known, 0)
     order = np.argsort(words)
 
-    segments = min(bits >> 12, 1 << (16 * shuffle_partitions(texts.sparkSession) - 1).bit_length())
+    segments = 1 << (max(16 * shuffle_partitions(texts.sparkSession), total // SEGMENT) - 1).bit_length()
     packed = texts.mapInArrow(_segmented(segments), "segment int, names binary, counts binary")
-    found = np.zeros((segments, bits // segments // 8), np.uint8)
-    for row in packed.groupBy("segment").applyInArrow(_segment(bits // segments), "segment int, bits binary").toLocalIterator():
-        found[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return Model(found.ravel(), segments, words[order], known[order], total, different), counts
+    filters = saved(packed.groupBy("segment").applyInArrow(_segment, "segment int, bits binary"))
+    return Model(words[order], known[order], total, different), _blocks(filters, segments, bits), counts
 
 
 def score_texts(documents: DataFrame, held_out, id: str = "doc_id", text: str = "text", bits: int = BITS, frequent: int = FREQUENT) -> DataFrame:
@@ -200,9 +259,14 @@ def score_texts(documents: DataFrame, held_out, id: str = "doc_id", text: str =
     """
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = texts.schema["id"].dataType.simpleString()
-    model, counts = train(texts.where(~F.col("held_out")), bits, frequent)
-    broadcast = texts.sparkSession.sparkContext.broadcast(model)
-    scored = texts.mapInArrow(_score(broadcast), f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double, rare array<bigint>")
+    model, blocks, counts = train(texts.where(~F.col("held_out")), bits, frequent)
+    context = texts.sparkSession.sparkContext
+    shared, block = context.broadcast(model), context.broadcast(next(blocks))
+    for following in blocks:
+        texts = saved(texts.mapInArrow(_mark(shared, block), f"id {kind}, text string, held_out boolean, levels binary"))
+        block.unpersist()
+        block = context.broadcast(following)
+    scored = texts.mapInArrow(_score(shared, block), f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double, rare array<bigint>")
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()))
     # Exact counts of rarer words come by a join.
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")

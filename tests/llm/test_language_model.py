@@ -32,6 +32,17 @@ def test_scores(spark, frequent):
     assert sum(r["score"] for r in held) > 0.8 * sum(r["base_score"] for r in held)
 
 
+def test_no_name_is_left_out(spark):
+    """Scores do not depend on how much of the filter is broadcast at one time."""
+    chance = random.Random(3)
+    rows = [(k, " ".join(f"w{chance.randrange(3000)}" for _ in range(40))) for k in range(400)] + [(None, None)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    whole, parts = (
+        sorted((str(r["doc_id"]), r["n_known"], round(r["score"], 6)) for r in score_texts(documents, F.col("doc_id") % 5 == 0, bits=bits, frequent=10).collect())
+        for bits in (1 << 24, 1 << 17))
+    assert whole == parts
+
+
 def test_nothing_to_learn_from(spark):
     documents = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     row = score_texts(documents, F.lit(True), bits=1 << 20).first()
