@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.quality_rules import let
 
+#: What may stand between two words of a notice, also in a comment of several lines.
+GAP = r"[\s#*/-]+"
 #: A sentence that may be about a licence.
-ABOUT = r"(?i)licen[cs]e|copyright|warrant|permission|redistribut|rights reserved|public domain|liable|endorse or promote|spdx"
-#: Sentences end at closing marks, and before lines that open a notice.
+ABOUT = rf"(?i)licen[cs]e|copyright|warrant|permission|redistribut|rights{GAP}reserved|public{GAP}domain|liable|endorse{GAP}or{GAP}promote|spdx|cc0"
+#: Sentences end at closing marks, and before lines that open a notice.  "v. 2.0", "; either version 2" and
+#: "; or (at your option)" go on, and so do lines that only begin with a word of a notice.
 BREAK = (
-    r"(?<=[.!?;:])[\x20\x09-\x0D]+|[\x0A\x0D]+(?=[\x20\x09#*/-]*(?i:licensed|released|distributed under|available under|this (?:work|program|software|file|library|project)|"
-    r"copyright|\(c\)|©|permission|redistribution|the software is|all rights|spdx|unless required|you may|see the))|\n[\x20\x09]*\n"
+    rf"(?<=[.!?;:])(?<!\b[Vv][.])[\x20\x09-\x0D]++(?![\s#*/-]*(?i:either{GAP}version|or[\s#*/,(-]+at{GAP}your{GAP}option))|"
+    r"[\x0A\x0D]+(?=[\x20\x09#*/-]*(?i:licensed|released(?!\s+into)|"
+    rf"distributed under(?!{GAP}the{GAP}license{GAP}is)|available under|this (?:work|program|software|file|library|project)(?!{GAP}for{GAP}any)|"
+    rf"copyright(?!{GAP}(?:notice|holder|owner|and{GAP}related))|\(c\)|©|permission(?={GAP}(?:is|to)\b)|redistribution|the software is|all rights|spdx|unless required|you may|see the))|\n[\x20\x09]*\n"
 )
 
 #: Known sentences as (identifier, pattern of the normalised sentence: lower case, words and versions only).
@@ -39,17 +44,16 @@ SENTENCES = (
     ("apache-2", r".*\b(released|distributed|available) under (the )?apache license( version)? 2(\.0)?"),
     ("apache-obtain", r"you may obtain a copy of the license at.*"),
     ("apache-basis", r"unless required by applicable law or agreed to in writing .*"),
-    ("agpl-3", r".*\bgnu affero general public license( as published by the free software foundation)?( either)?( version| v)? ?3.*"),
-    ("lgpl-3", r".*\bgnu lesser general public license( as published by the free software foundation)?( either)?( version| v)? ?3.*"),
-    ("lgpl-2.1", r".*\bgnu lesser general public license( as published by the free software foundation)?( either)?( version| v)? ?2\.1.*"),
-    ("gpl-3", r".*\bgnu general public license( as published by the free software foundation)?( either)?( version| v)? ?3.*"),
-    ("gpl-2", r".*\bgnu general public license( as published by the free software foundation)?( either)?( version| v)? ?2.*"),
-    ("or-later", r"(either version \d.* )?or at your option any later version"),
+    *(
+        (f"{name}{later}", rf".*\bgnu {kind}general public license( as published by the free software foundation)?( either)?( version| v)? ?{version}{more}.*")
+        for later, more in (("-or-later", r"\b.*\bor( at your option)?( any)? later\b"), ("", ""))
+        for name, kind, version in (("agpl-3", "affero ", "3"), ("lgpl-3", "lesser ", "3"), ("lgpl-2.1", "lesser ", r"2\.1"), ("gpl-3", "", "3"), ("gpl-2", "", "2"))
+    ),
     ("mpl-2", r".*\bsubject to the terms of the mozilla public license( version| v)? ?2(\.0)?.*"),
     ("cc-by-nc", r".*\b(cc by nc|creative commons attribution non ?commercial)( international)?( license)?( \d\.\d)?( international)?( license)?"),
     ("cc-by-sa", r".*\b(cc by sa|creative commons attribution share ?alike)( international)?( license)?( \d\.\d)?( international)?( license)?"),
     ("cc-by", r".*\b(cc by|creative commons attribution)( international)?( license)?( \d\.\d)?( international)?( license)?"),
-    ("cc0", r".*\b(cc0|creative commons zero).*"),
+    ("cc0", r".*\b(cc0|creative commons zero).*|.*\bwaived all copyright and related or neighboring rights.*"),
     ("unlicense", r"this is free and unencumbered software released into the public domain"),
 )
 
@@ -61,8 +65,8 @@ RULES = (
     ("MIT", "mit-grant mit-notice as-is"),
     ("Apache-2.0", "apache-2 apache-obtain apache-basis"),
     ("ISC", "isc-grant as-is"),
-    ("GPL-3.0-or-later", "gpl-3 or-later"),
-    ("GPL-2.0-or-later", "gpl-2 or-later"),
+    ("AGPL-3.0-or-later", "agpl-3-or-later"), ("LGPL-3.0-or-later", "lgpl-3-or-later"), ("LGPL-2.1-or-later", "lgpl-2.1-or-later"),
+    ("GPL-3.0-or-later", "gpl-3-or-later"), ("GPL-2.0-or-later", "gpl-2-or-later"),
     ("Apache-2.0", "apache-2"), ("MIT", "mit-name"), ("BSD-3-Clause", "bsd-name-3"), ("BSD-2-Clause", "bsd-name-2"),
     ("AGPL-3.0", "agpl-3"), ("LGPL-3.0", "lgpl-3"), ("LGPL-2.1", "lgpl-2.1"), ("GPL-3.0", "gpl-3"), ("GPL-2.0", "gpl-2"), ("MPL-2.0", "mpl-2"),
     ("CC-BY-NC", "cc-by-nc"), ("CC-BY-SA", "cc-by-sa"), ("CC-BY", "cc-by"), ("CC0-1.0", "cc0"), ("Unlicense", "unlicense"),
