@@ -15,9 +15,11 @@ from clickweave.llm import (
     jaccard_join,
     language_model,
     license_rules,
+    page_text,
     quality_rules,
     sentence_pieces,
     substring_dedup,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -88,3 +90,16 @@ def token_counts_of_documents(spark: SparkSession, folder: str, limit: int = 102
     """Byte-level BPE tokens of each document, and whether it is longer than a context of ``limit`` tokens."""
     result = token_counts.count_tokens(read_table(spark, folder, "documents", ["doc_id", "text"]), _tokenizer("byte_bpe_50k.json"))
     return result.select("doc_id", "counted.n_bytes", "counted.n_tokens", (F.col("counted.n_tokens") > limit).alias("over_limit"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of each document in two vocabularies belong together, and how usual their links are."""
+    documents = read_table(spark, folder, "documents", ["doc_id", "text"])
+    result = token_alignment.align(documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"), full=False)
+    return result.drop("groups")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    result = page_text.extract_text(read_table(spark, folder, "pages", ["page_id", "url", "html"]))
+    return result.select("page_id", "url", "extracted.text", "extracted.n_chars")
