@@ -133,7 +133,11 @@ def find_parts(values: np.ndarray, offsets: np.ndarray, tile: int = TILE) -> Par
             last = np.minimum(offsets[text] + (place // core + 1) * core + 2 * step, offsets[text + 1])
             before = words.agree(at, period, at - first, forwards=False)
             behind = words.agree(at, period, last - at - period, forwards=True)
-            found.append(np.unique(np.stack((at - before, at + period + behind, period)), axis=1))
+            start, end = at - before, at + period + behind
+            # What ends inside its tile is whole, and so no run if it is short.
+            long = end - start >= np.maximum(WORDS, PERIODS * period)
+            long |= ((start == first) & (first > offsets[text])) | ((end == last) & (last < offsets[text + 1]))
+            found.append(np.unique(np.stack((start, end, period))[:, long], axis=1))
         octave = step
     return Parts(*(np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)))
 
