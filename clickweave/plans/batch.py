@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.operators import arrival, lateness, layout, projections, ranking, sessions, timers, windows, words
+from clickweave.operators import arrival, lateness, layout, paths, projections, ranking, sessions, timers, windows, words
 from clickweave.session import scratch_path
-from clickweave.sources import logs, topics
+from clickweave.sources import history, logs, topics
 from clickweave.sources.tables import read_clicks, read_table
 
 ALL_CLICK_COLUMNS = ("seq", "user_name", "url", "ts_ms", "ingest_ts")
@@ -271,3 +271,33 @@ def resume_from_committed_offsets(spark: SparkSession, folder: str, group: str =
     records = read_table(spark, folder, "topic_records", ["topic", "topic_partition", "record_offset", "record_value"])
     commits = read_table(spark, folder, "offset_commits")
     return topics.records_after_positions(records, commits, group, "clicks")
+
+
+# Paths through the site ------------------------------------------------------------------
+
+
+def unique_visitors_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct users in 10 s windows sliding by 5 s."""
+    return windows.unique_visitors(_clicks(spark, folder, "user_name", "url", "ts_ms"), 10_000, 5_000)
+
+
+def purchase_funnel_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per hour who went from the home page to the cart and on to payment."""
+    return paths.funnel(_clicks(spark, folder), ["./home", "./cart", "./pay"], 3_600_000)
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each page was followed by each other page within a session (2 s gap)."""
+    return paths.page_transitions(_clicks(spark, folder), 2_000)
+
+
+def click_history_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every different click of collector, log files and topic once, with its copies in each.
+
+    Lines and records that do not parse go to a quarantine table beside the history.
+    """
+    root = scratch_path(spark, "click_history_all_sources")
+    lines, records = read_table(spark, folder, "click_log_lines"), read_table(spark, folder, "topic_records")
+    history.click_history(_clicks(spark, folder), lines, records).write.parquet(f"{root}/history")
+    history.rejected_clicks(lines, records).write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/history")

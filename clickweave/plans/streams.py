@@ -20,9 +20,11 @@ from clickweave.sources.tables import read_table, stream_table
 from clickweave.streaming import aggregates, runner
 from clickweave.streaming.count_windows import CountWindowJob
 from clickweave.streaming.event_windows import ExactWindowJob
+from clickweave.streaming.followups import EventTimeFollowups, await_followups, earliest_per_timer, handled_clicks, start_clock_followups
 from clickweave.streaming.late_data import LateDataJob
 from clickweave.streaming.runner import await_done, start_batches
-from clickweave.streaming.timers import EventTimeTimerJob, ProcessingTimeTimerJob
+from clickweave.streaming.sessions import SessionJob
+from clickweave.streaming.timers import ProcessingTimeTimerJob
 
 
 def _clicks_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -168,13 +170,29 @@ def late_url_views_from_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_time_followups(spark: SparkSession, folder: str) -> DataFrame:
     """Per click an echo with the watermark; per (user, ts + 10 s) a timer kept in per-user state."""
-    root = scratch_path(spark, "event_time_followups")
-    job = EventTimeTimerJob(f"{root}/out", f"{root}/state", 2_000, 10_000)
-    await_done(start_batches(_clicks_stream(spark, folder), job, f"{root}/checkpoint"))
-    job.flush(spark)
+    return earliest_per_timer(event_time_followups_stream(spark, folder))
+
+
+def event_time_followups_stream(spark: SparkSession, folder: str, job_folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Per click an echo, and per user a timer 10 s later that can be set again after it has fired.
+
+    With the same ``job_folder`` a later run goes on where this one stopped.
+    """
+    job = EventTimeFollowups(job_folder or scratch_path(spark, "event_time_followups_stream"))
+    await_done(start_batches(_clicks_stream(spark, folder, files_per_batch), job, f"{job.folder}/checkpoint"))
     return job.result(spark)
 
 
+def processing_time_followups_stream(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
+    """When each click was handled by the running job, and when it was followed up 10 s later by the clock.
+
+    With the same ``job_folder`` a later run goes on where this one stopped.
+    """
+    root = job_folder or scratch_path(spark, "processing_time_followups_stream")
+    await_followups(spark, start_clock_followups(_clicks_stream(spark, folder), root), root)
+    return handled_clicks(spark, root)
+
+
 def processing_time_followups(spark: SparkSession, folder: str) -> DataFrame:
     """Per click an echo at its arrival time; per (user, arrival + 10 s) a timer fired by the clock."""
     root = scratch_path(spark, "processing_time_followups")
@@ -227,6 +245,16 @@ def user_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(aggregates.SESSIONS).parquet(f"{root}/out")
 
 
+def user_sessions_exact_stream(spark: SparkSession, folder: str, job_folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Per-user sessions (2 s gap), each final when the per-click watermark (2 s delay) passes its end.
+
+    With the same ``job_folder`` a later run goes on where this one stopped.
+    """
+    job = SessionJob(job_folder or scratch_path(spark, "user_sessions_exact_stream"))
+    await_done(start_batches(_clicks_stream(spark, folder, files_per_batch), job, f"{job.folder}/checkpoint"))
+    return job.result(spark)
+
+
 # Topics ----------------------------------------------------------------------------------
 
 

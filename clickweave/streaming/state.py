@@ -41,3 +41,9 @@ def last_version(spark: SparkSession, root: str, name: str) -> int:
         if n.startswith("v="):
             best = max(best, int(n[2:]))
     return best
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder of state that the caller wrote in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

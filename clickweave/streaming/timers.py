@@ -1,19 +1,9 @@
-"""Per-user follow-up timers over a click stream, in event time and processing time.
+"""Per-user follow-ups by recorded arrival times, over a click stream.
 
-Pending timers are per-user state: a table of (user, time, first request)
-versioned by batch id.  Each micro-batch adds its requests (equal user and
-time collapse into the earliest request), fires what the clock now allows,
-and writes the rest as the next state, so timers survive restarts.
-
-Event time: the watermark advances after every click (largest ts_ms so far
-minus the delay), exactly as in the batch job, so where a timer fires does
-not depend on batch boundaries.  A request for a timer that has already
-fired can only fire later still; the reader keeps, per (user, time), the
-earliest firing.
-
-Processing time: the clock is the arrival time (``ingest_ts``) of the
-newest click seen; timers due by then fire, and all others fire when the
-input ends.
+Pending timers are per-user state: a table of (user, time) versioned by batch id.  The clock is the
+arrival time (``ingest_ts``) of the newest click seen; timers due by then fire, and all others fire
+when the input ends.  ``clickweave.streaming.followups`` has the jobs that follow event time and the
+running clock.
 """
 
 from __future__ import annotations
@@ -22,29 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickweave.functions.order import order_bounds
-from clickweave.operators.timers import click_echoes, click_maxima, fire_timers, new_requests
-from clickweave.operators.windows import valid_clicks
-from clickweave.session import shuffle_partitions
 from clickweave.streaming import runner, state
 from clickweave.streaming.event_windows import MAX_SCHEMA, carried_max
 
-EVENT_ROWS = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("user_name", T.StringType()),
-        T.StructField("time_ms", T.LongType()),
-        T.StructField("watermark_ms", T.LongType()),
-        T.StructField("seq", T.LongType()),
-    ]
-)
-PENDING = T.StructType(
-    [
-        T.StructField("user_name", T.StringType()),
-        T.StructField("time_ms", T.LongType()),
-        T.StructField("req_seq", T.LongType()),
-    ]
-)
 CLOCK_ROWS = T.StructType(
     [
         T.StructField("kind", T.StringType()),
@@ -63,71 +33,6 @@ CLOCK_TIMERS = T.StructType(
 )
 
 
-def earliest_per_timer(rows: DataFrame) -> DataFrame:
-    """Click rows as they are; per timer (user, time) the earliest firing, else the unfired row."""
-    clicks = rows.filter(F.col("kind") == "click")
-    first = F.min(F.struct(F.col("seq").isNull().alias("_open"), F.col("seq").alias("seq"), F.col("watermark_ms").alias("wm")))
-    timers = rows.filter(F.col("kind") == "timer").groupBy("kind", "user_name", "time_ms").agg(first.alias("_f"))
-    return clicks.unionByName(
-        timers.select("kind", "user_name", "time_ms", F.col("_f.wm").alias("watermark_ms"), F.col("_f.seq").alias("seq"))
-    )
-
-
-class EventTimeTimerJob:
-    def __init__(self, out_path: str, state_root: str, delay_ms: int = 2_000, after_ms: int = 10_000, buckets: int | None = None):
-        self.out_path = out_path
-        self.root = state_root
-        self.lag = delay_ms + 1
-        self.after_ms = after_ms
-        self.buckets = buckets
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev_max = carried_max(spark, self.root, batch_id)
-        v = valid_clicks(batch).select("seq", "user_name", "ts_ms")
-        n = self.buckets if self.buckets is not None else shuffle_partitions(spark)
-        m = click_maxima(v, prev_max, self.buckets, order_bounds(v, "seq", n))
-        state.write_state(m, self.root, "clicks", batch_id)
-        m = spark.read.parquet(state.version_path(self.root, "clicks", batch_id))
-
-        carried = state.read_state(spark, self.root, "pending", batch_id - 1, PENDING).withColumn(
-            "_req_max", F.lit(prev_max).cast("bigint")
-        )
-        # Equal (user, time) collapse into the earliest request; carried ones are earliest.
-        both = carried.unionByName(new_requests(m, self.after_ms))
-        earliest = F.min(F.struct(F.col("req_seq").alias("req_seq"), F.col("_req_max").alias("_req_max"))).alias("_e")
-        requests = both.groupBy("user_name", "time_ms").agg(earliest).select("user_name", "time_ms", "_e.*")
-        state.write_state(requests, self.root, "requests", batch_id)
-        requests = spark.read.parquet(state.version_path(self.root, "requests", batch_id))
-
-        state.write_state(fire_timers(m, requests, self.lag, self.buckets), self.root, "timers", batch_id)
-        timers = spark.read.parquet(state.version_path(self.root, "timers", batch_id))
-        fired = timers.filter(F.col("seq").isNotNull()).drop("req_seq")
-        runner.write_batch(click_echoes(m, self.lag).unionByName(fired), self.out_path, batch_id)
-        pending = timers.filter(F.col("seq").isNull()).select("user_name", "time_ms", "req_seq")
-        state.write_state(pending, self.root, "pending", batch_id)
-        batch_max = m.agg(F.max("_max").alias("m")).first()["m"]
-        new_max = batch_max if batch_max is not None else prev_max
-        state.write_state(spark.createDataFrame([(new_max,)], MAX_SCHEMA), self.root, "max", batch_id)
-
-    def flush(self, spark: SparkSession) -> None:
-        """End of input: timers still pending never fire (null seq and watermark)."""
-        last = state.last_version(spark, self.root, "max")
-        pending = state.read_state(spark, self.root, "pending", last, PENDING)
-        pending.select(
-            F.lit("timer").alias("kind"),
-            "user_name",
-            "time_ms",
-            F.lit(None).cast("bigint").alias("watermark_ms"),
-            F.lit(None).cast("bigint").alias("seq"),
-        ).write.mode("overwrite").parquet(f"{self.out_path}_flush")
-
-    def result(self, spark: SparkSession) -> DataFrame:
-        rows = runner.read_batches(spark, self.out_path, EVENT_ROWS).drop(runner.BATCH)
-        rows = rows.unionByName(runner.read_written(spark, f"{self.out_path}_flush", EVENT_ROWS))
-        return earliest_per_timer(rows)
-
-
 class ProcessingTimeTimerJob:
     def __init__(self, out_path: str, state_root: str, after_ms: int = 10_000):
         self.out_path = out_path

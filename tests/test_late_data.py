@@ -89,23 +89,3 @@ def test_event_time_followups(spark):
     fired = rows_of(out.filter("kind = 'timer' and seq is not null"), "time_ms", "watermark_ms", "seq")
     assert fired == bag([(60000, 60000, 3)])
     assert out.filter("kind = 'timer' and seq is null").count() == 1
-
-
-def test_streaming_timers_survive_restart(spark, scratch):
-    from clickweave.streaming.timers import EventTimeTimerJob
-
-    # Made-up clicks of one user: two at 50000, later one at 62001 that moves the watermark to 60000.
-    rows = [(1, "./a", 50000), (2, "./b", 50000), (3, "./c", 62001)]
-    src = os.path.join(scratch, "src")
-    _write_files(spark, rows[:2], src)
-    job = EventTimeTimerJob(f"{scratch}/out", f"{scratch}/state", 2000, 10000)
-    await_done(start_batches(_stream(spark, src), job, f"{scratch}/ckpt"), 300)
-    _write_files(spark, rows[2:], src, start=2)
-    job = EventTimeTimerJob(f"{scratch}/out", f"{scratch}/state", 2000, 10000)
-    await_done(start_batches(_stream(spark, src), job, f"{scratch}/ckpt"), 300)
-    job.flush(spark)
-    out = job.result(spark)
-    assert out.filter("kind = 'click'").count() == 3
-    assert rows_of(out.filter("kind = 'timer'"), "time_ms", "watermark_ms", "seq") == bag(
-        [(60000, 60000, 3), (72001, None, None)]
-    )
