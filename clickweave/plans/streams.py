@@ -255,6 +255,25 @@ def user_sessions_exact_stream(spark: SparkSession, folder: str, job_folder: str
     return job.result(spark)
 
 
+def ingest_log_folder(spark: SparkSession, logs_folder: str, job_folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Take the click log files that are new in a folder into a click table, and return the whole table.
+
+    ``job_folder`` keeps the tables and which files have been taken; run the job again with it when
+    files have arrived.  The table has ``file_name`` (in the folder), ``line_no``, ``user_name``, ``url``
+    and ``ts_ms``; lines that do not parse go to the table ``quarantine`` unchanged.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = logs.parse_lines(logs.number_lines(batch)).withColumn("file_name", logs.name_in(logs_folder))
+        good = lines.where("_click is not null").select("file_name", "line_no", "_click.*")
+        runner.write_batch(good, f"{job_folder}/clicks", batch_id)
+        runner.write_batch(lines.where("_click is null").select("file_name", "line_no", "value"), f"{job_folder}/quarantine", batch_id)
+
+    await_done(start_batches(logs.stream_log_files(spark, logs_folder, files_per_batch), handle, f"{job_folder}/checkpoint"))
+    schema = T.StructType([T.StructField(n, T.LongType() if n in ("line_no", "ts_ms") else T.StringType()) for n in ("file_name", "line_no", "user_name", "url", "ts_ms")])
+    return runner.read_batches(spark, f"{job_folder}/clicks", schema).drop(runner.BATCH)
+
+
 # Topics ----------------------------------------------------------------------------------
 
 
@@ -344,24 +363,26 @@ def top_urls_from_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_url_per_user(spark: SparkSession, folder: str) -> DataFrame:
-    """The user-to-last-URL hash after the click stream (file-backed store)."""
+    """The user-to-last-URL hash after the click stream, kept current by a checkpointed aggregation."""
     root = scratch_path(spark, "latest_url_per_user")
-    store = kv.ParquetHashStore(f"{root}/store")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(kv.last_url_per_user(batch), batch_id)
-
-    await_done(start_batches(_clicks_stream(spark, folder), handle, f"{root}/checkpoint"))
-    return store.read(spark)
+    last = kv.last_url_per_user(_clicks_stream(spark, folder))
+    await_done(aggregates.write_updates(last, f"{root}/out", f"{root}/checkpoint"))
+    return aggregates.current_values(spark, f"{root}/out", kv.HASH, ["field"])
 
 
 def upsert_latest_url_store(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the click batch into the existing hash and write it back."""
-    root = scratch_path(spark, "upsert_latest_url_store")
-    store = kv.ParquetHashStore(f"{root}/store")
-    store.load(read_table(spark, folder, "last_url_hash", ["field", "value"]))
-    store.upsert(kv.last_url_per_user(read_table(spark, folder, "click_events", ["seq", "user_name", "url"])), 1)
-    return store.read(spark, 1)
+    path = scratch_path(spark, "upsert_latest_url_store")
+    updates = kv.last_url_per_user(read_table(spark, folder, "click_events", ["seq", "user_name", "url"]))
+    kv.merge_hash(read_table(spark, folder, "last_url_hash", ["field", "value"]), updates).write.parquet(path)
+    return spark.read.schema(kv.HASH).parquet(path)
+
+
+def enrich_clicks_from_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click with the page its user last saw before this batch, looked up in the key-value store."""
+    path = scratch_path(spark, "enrich_clicks_from_store")
+    kv.write_hash_files(read_table(spark, folder, "last_url_hash", ["field", "value"]), path)
+    return kv.with_last_url(read_table(spark, folder, "click_events", ["seq", "user_name", "url"]), lambda: kv.HashFiles(path))
 
 
 def click_search_documents(spark: SparkSession, folder: str) -> DataFrame:

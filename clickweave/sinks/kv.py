@@ -1,26 +1,24 @@
 """A user-to-last-URL hash in a key-value store.
 
-Each click sets field ``user_name`` of hash ``clicks`` to its URL, so the
-last click to *arrive* (largest seq) wins.  Per batch only the winner of
-each user is written (``max_by(url, seq)``, combined map-side), so a hot user
-costs one write per batch.  Fields are byte-exact: no trimming or case
-folding.
-
-Two stores: ``ParquetHashStore`` keeps the hash as a table versioned per
-batch (what runs without a server); ``write_redis_hash`` sends the winners
-from each partition with a client the caller provides.
+Each click sets field ``user_name`` of hash ``clicks`` to its URL, so the last click to *arrive*
+(largest seq) wins.  Per batch only the winner of each user is written (``max_by(url, seq)``,
+combined map-side), so a hot user costs one write per batch.  Fields are byte-exact: no trimming or
+case folding.
+
+``write_redis_hash`` sends the winners from each partition, and ``with_last_url`` looks users up, with a
+client that the caller provides; ``HashFiles`` reads a hash from files where there is no server.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickweave.streaming import state
-
 HASH = T.StructType([T.StructField("field", T.StringType()), T.StructField("value", T.StringType())])
 
 
@@ -36,26 +34,56 @@ def merge_hash(old: DataFrame, updates: DataFrame) -> DataFrame:
     return keep.unionByName(updates.select("field", "value"))
 
 
-class ParquetHashStore:
-    """A hash kept as a parquet table, one version per write."""
+def write_hash_files(hash: DataFrame, path: str) -> None:
+    """Write a hash as Parquet files sorted by field, for ``HashFiles``."""
+    hash.select("field", "value").repartitionByRange("field").sortWithinPartitions("field").write.parquet(path)
+
+
+class HashFiles:
+    """Reads single fields of a hash from files that all executors can open."""
+
+    def __init__(self, path: str):
+        import pyarrow.dataset
 
-    def __init__(self, root: str, name: str = "clicks"):
-        self.root = root
-        self.name = name
+        self.files = pyarrow.dataset.dataset(re.sub("^file:/+", "/", path), format="parquet")
 
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
-        v = state.last_version(spark, self.root, self.name) if version is None else version
-        return state.read_state(spark, self.root, self.name, v, HASH)
+    def get(self, fields: list[str]) -> dict[str, str]:
+        """The values of those fields that exist.  Only parts of the files that may hold them are read."""
+        import pyarrow.compute as pc
 
-    def upsert(self, updates: DataFrame, version: int) -> None:
-        """Write version ``version`` = version - 1 merged with ``updates`` (idempotent per version)."""
-        spark = updates.sparkSession
-        merged = merge_hash(state.read_state(spark, self.root, self.name, version - 1, HASH), updates)
-        state.write_state(merged, self.root, self.name, version)
+        found = self.files.to_table(filter=pc.field("field").isin(pa.array(fields, pa.string())))
+        return dict(zip(found["field"].to_pylist(), found["value"].to_pylist(), strict=True))
 
-    def load(self, initial: DataFrame) -> None:
-        """Start the store from an existing hash (version 0)."""
-        state.write_state(initial.select("field", "value"), self.root, self.name, 0)
+    def close(self) -> None:
+        self.files = None
+
+
+def with_last_url(clicks: DataFrame, open_store: Callable[[], object]) -> DataFrame:
+    """Each click with ``known``, whether the store has its user, and ``last_url``, the value there.
+
+    ``open_store`` runs on the executors and gives an object with ``get(fields)`` and ``close()``.  A task
+    opens the store once, before its first click, and closes it when it ends, also after an error.  It
+    asks for the different users of each Arrow batch at once.  A null user is not known.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    clicks = clicks.drop("known", "last_url")
+    schema = T.StructType([*clicks.schema.fields, T.StructField("known", T.BooleanType()), T.StructField("last_url", T.StringType())])
+    arrow = to_arrow_schema(schema)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = open_store()
+        try:
+            for batch in batches:
+                users = batch.column("user_name")
+                found = store.get(users.unique().drop_null().to_pylist())
+                users = users.to_pylist()
+                added = [pa.array([x in found for x in users], pa.bool_()), pa.array([found.get(x) for x in users], pa.string())]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], schema=arrow)
+        finally:
+            store.close()
+
+    return clicks.mapInArrow(look_up, schema)
 
 
 def write_redis_hash(updates: DataFrame, make_client: Callable[[], object], key: str = "clicks") -> None:

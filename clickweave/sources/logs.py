@@ -7,7 +7,9 @@ rejected equals the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.clicks import event_text, parse_click_line
@@ -67,17 +69,19 @@ def write_normalized_logs(lines: DataFrame, text_path: str, quarantine_path: str
     rejected_lines(lines, value).write.mode("overwrite").parquet(quarantine_path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as lines: line_id, file_name, line_no, value (without the newline).
+#: How numbered lines are read: where each comes from, and its text.
+_FROM_FILES = ("_metadata.file_path AS file_name", "_metadata.file_block_start AS _block", "value")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number lines as read from files with ``_FROM_FILES``: line_id, file_name, line_no, value.
 
     ``line_no`` counts from 1 in each file, ``line_id`` over all files in the order of their names.
     Lines are numbered inside each block that one task reads, and blocks by their line counts, so
     no task numbers a whole large file.
     """
     block = ["file_name", "_block"]
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_at"), "value")
+    lines = lines.withColumn("_at", F.monotonically_increasing_id())
     sizes = lines.groupBy(*block).agg(F.count("*").alias("_lines"))
     earlier = lambda w: F.coalesce(F.sum("_lines").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     before = sizes.select(*block, earlier(Window.orderBy(*block)).alias("_all"), earlier(Window.partitionBy("file_name").orderBy("_block")).alias("_file"))
@@ -86,9 +90,24 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_all") + F.col("_row")).alias("line_id"), "file_name", (F.col("_file") + F.col("_row")).alias("line_no"), "value")
 
 
-def stream_text_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Text files arriving in a folder, as a stream of lines: file_name, value."""
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path).select(F.input_file_name().alias("file_name"), "value")
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as numbered lines without their ends, see ``number_lines``."""
+    return number_lines(spark.read.text(path).selectExpr(*_FROM_FILES))
+
+
+def stream_log_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Log files that arrive anywhere in a folder, as a stream of lines that end at LF only.
+
+    The micro-batches are for ``number_lines``.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder).selectExpr(*_FROM_FILES)
+
+
+def name_in(folder: str, file: str = "file_name") -> Column:
+    """The name that a file has in ``folder``, from its whole encoded address."""
+    inside = re.sub("^[a-z0-9]+:/+", "/", folder, flags=re.I).rstrip("/") + "/"
+    address = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
+    return F.substring(address, F.locate(inside, address) + len(inside), F.length(address))

@@ -2,11 +2,15 @@
 
 import json
 import os
+import uuid
 
 import pytest
+from pyspark import TaskContext
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from clickweave.operators import layout
+from clickweave.plans.streams import ingest_log_folder
 from clickweave.sinks import files, jdbc, kv, search
 from clickweave.sources import logs
 from clickweave.streaming.runner import await_done
@@ -24,16 +28,77 @@ def test_rolling_files_hold_every_line_once(spark, small_dir, scratch):
     assert len(parts) > 1
 
 
-def test_hash_store_merge(spark, scratch):
-    store = kv.ParquetHashStore(f"{scratch}/hash")
+def test_hash_merge(spark):
     # Made-up users: 'Name ' and 'Name' are two fields.
-    store.load(spark.createDataFrame([("Name ", "./old"), ("Keep", "./k"), ("Name", "./n0")], "field string, value string"))
+    old = spark.createDataFrame([("Name ", "./old"), ("Keep", "./k"), ("Name", "./n0")], "field string, value string")
     batch = seq_clicks(spark, [("Name", "./a", 1), ("New", "./b", 2), ("Name", "./c", 3), (None, "./x", 4), ("New", None, 5)])
-    store.upsert(kv.last_url_per_user(batch), 1)
-    want = bag([("Name ", "./old"), ("Keep", "./k"), ("Name", "./c"), ("New", "./b")])
-    assert rows_of(store.read(spark, 1)) == want
-    store.upsert(kv.last_url_per_user(batch), 1)
-    assert rows_of(store.read(spark, 1)) == want
+    merged = kv.merge_hash(old, kv.last_url_per_user(batch))
+    assert rows_of(merged) == bag([("Name ", "./old"), ("Keep", "./k"), ("Name", "./c"), ("New", "./b")])
+
+
+class NotedStore:
+    """A store that notes in a folder when it is opened and closed."""
+
+    def __init__(self, folder):
+        self.folder = folder
+        self.note("open")
+
+    def note(self, what):
+        open(os.path.join(self.folder, f"{what}-{TaskContext.get().partitionId()}-{uuid.uuid4().hex}"), "w").close()
+
+    def get(self, fields):
+        if "bad" in fields:
+            raise OSError("store is gone")
+        return {x: f"./{x}" for x in fields if x in ("ann", "")}
+
+    def close(self):
+        self.note("close")
+
+
+def notes(folder, what):
+    return sorted(f.split("-")[1] for f in os.listdir(folder) if f.startswith(what))
+
+
+def test_store_is_opened_once_for_each_task(spark, scratch):
+    rows = [(k, x, None) for k, x in enumerate(["ann", "Ann", "ann ", "", None, "ann"] * 20)]
+    clicks = spark.createDataFrame(rows, "seq int, user_name string, url string").repartition(3)
+    found = kv.with_last_url(clicks, lambda: NotedStore(scratch)).collect()
+    known = {"ann": "./ann", "": "./"}
+    assert {r["seq"]: (r["known"], r["last_url"]) for r in found} == {k: (x in known, known.get(x)) for k, x, _ in rows}
+    assert notes(scratch, "open") == notes(scratch, "close") == ["0", "1", "2"]
+
+
+def test_store_is_closed_after_an_error(spark, scratch):
+    clicks = spark.createDataFrame([(1, "bad", None)], "seq int, user_name string, url string")
+    with pytest.raises(PythonException, match="store is gone"):
+        kv.with_last_url(clicks, lambda: NotedStore(scratch)).collect()
+    assert notes(scratch, "open") == notes(scratch, "close") != []
+
+
+def test_hash_files(spark, scratch):
+    hash = spark.range(3000).selectExpr("concat('u', id) as field", "if(id = 7, '', concat('./', id)) as value")
+    kv.write_hash_files(hash, f"file:{scratch}/hash")
+    store = kv.HashFiles(f"file:{scratch}/hash")
+    assert store.get(["u7", "u2999", "U7", "u7 ", ""]) == {"u7": "", "u2999": "./2999"}
+    assert store.get([]) == {}
+
+
+def test_log_folder_is_taken_in_over_restarts(spark, scratch):
+    """Lines end at LF only, and names may hold any character."""
+    # Made-up log files.
+    first = {"edge 1/a+b%20.log": "ann, ./home, 5\nbad\rann,b,1\n\nann,./a,7\r\n", "b.log": "x,y,1"}
+    second = {"edge 1/c.log": "\n" * 3 + "é,y,-1,z\n", "empty.log": ""}
+    for files_ in (first, second):
+        for name, text in files_.items():
+            path = os.path.join(scratch, "logs", name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", encoding="utf-8", newline="") as file:
+                file.write(text)
+        table = ingest_log_folder(spark, f"{scratch}/logs", f"{scratch}/job", files_per_batch=1)
+    assert rows_of(table) == bag([
+        ("edge 1/a+b%20.log", 1, "ann", "./home", 5), ("edge 1/a+b%20.log", 2, "bad\rann", "b", 1), ("edge 1/a+b%20.log", 4, "ann", "./a", 7), ("b.log", 1, "x", "y", 1), ("edge 1/c.log", 4, "é", "y", -1)])
+    assert rows_of(spark.read.parquet(f"{scratch}/job/quarantine"), "file_name", "line_no", "value") == bag(
+        [("edge 1/a+b%20.log", 3, ""), *(("edge 1/c.log", k, "") for k in (1, 2, 3))])
 
 
 def test_search_documents_replace_by_id(spark, scratch):
