@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickweave.llm.components import saved
 from clickweave.llm.fm_index import FMIndex
 from clickweave.llm.words import NOT_ALPHANUMERIC, chunks, covered, owner, ranges, split_words
 
@@ -194,7 +195,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     found = None
     for phrases in phrase_blocks(benchmark, item, item_text, window, block_words):
         if found is not None:
-            found = found.checkpoint()
+            found = saved(found)
         source = documents if found is None else found
         found = source.mapInArrow(_scan(spark.sparkContext.broadcast(phrases), text, into, to_arrow_schema(schema)), schema)
     if found is None:
