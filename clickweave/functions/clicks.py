@@ -38,18 +38,21 @@ def millis_text(ms: Column | str) -> Column:
     year = F.year(date) + 400 * F.floor(day / F.lit(DAYS_PER_400_YEARS))
     year = F.when(year > 0, year).otherwise(1 - year)
     year_text = F.when(year > 9999, F.concat(F.lit("+"), year.cast("string"))).otherwise(F.lpad(year.cast("string"), 4, "0"))
-    frac = F.regexp_replace(F.lpad(F.pmod(in_day, F.lit(1000)).cast("string"), 3, "0"), r"0{1,2}\z", "")
-    return F.when(
-        ms.isNotNull(),
-        F.format_string(
-            "%s-%s %02d:%02d:%02d.%s",
-            year_text,
-            F.date_format(date, "MM-dd"),
-            (in_day / F.lit(3_600_000)).cast("int"),
-            (F.pmod(in_day, F.lit(3_600_000)) / F.lit(60_000)).cast("int"),
-            (F.pmod(in_day, F.lit(60_000)) / F.lit(1000)).cast("int"),
-            frac,
-        ),
+    digits = lambda value, n: F.lpad(value.cast("string"), n, "0")
+    in_day = in_day.cast("int")
+    frac = digits(in_day % 1000, 3)
+    return F.concat(
+        year_text,
+        F.substring(date.cast("string"), 5, 6),  # "-MM-dd"
+        F.lit(" "),
+        digits((in_day / 3_600_000).cast("int"), 2),
+        F.lit(":"),
+        digits((in_day / 60_000).cast("int") % 60, 2),
+        F.lit(":"),
+        digits((in_day / 1000).cast("int") % 60, 2),
+        F.lit("."),
+        F.substring(frac, 1, 1),
+        F.rtrim(F.substring(frac, 2, 2), F.lit("0")),
     )
 
 

@@ -152,22 +152,15 @@ def pv_per_uv(df: DataFrame, size: int = 10_000, slide: int = 2_000) -> DataFram
 def user_mean_time(df: DataFrame, size: int = 10_000) -> DataFrame:
     """Mean event time per user and tumbling window, by integer division.
 
-    The sum is taken as decimal(38,0), so it cannot overflow; ``mean_ms`` is
-    the floor of sum / count, ``mean_text`` its UTC text.
+    ``mean_ms`` is the floor of sum / count, ``mean_text`` its UTC text.  Times are summed from the start
+    of their window, so the sum is exact and stays far below the limits of a bigint.
     """
     from clickweave.functions.clicks import millis_text
 
-    v = valid_clicks(df)
-    agg = v.groupBy("user_name", floor_to("ts_ms", size).alias("window_start")).agg(
-        F.sum(F.col("ts_ms").cast("decimal(38,0)")).alias("_s"), F.count(F.lit(1)).alias("_n")
-    )
-    mean = F.expr("_s div cast(_n as decimal(20, 0)) - if(_s % cast(_n as decimal(20, 0)) < 0, 1, 0)").cast("bigint")
-    return agg.select(
-        "user_name",
-        "window_start",
-        (F.col("window_start") + F.lit(size)).alias("window_end"),
-        mean.alias("mean_ms"),
-    ).withColumn("mean_text", millis_text("mean_ms"))
+    start = floor_to("ts_ms", size)
+    means = valid_clicks(df).groupBy("user_name", start.alias("window_start")).agg(F.sum(F.col("ts_ms") - start).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    means = means.select("user_name", "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"), F.expr("window_start + _sum div _n").alias("mean_ms"))
+    return means.withColumn("mean_text", millis_text("mean_ms"))
 
 
 def traffic_summary(df: DataFrame, size: int = 10_000) -> DataFrame:
