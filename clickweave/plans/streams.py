@@ -27,6 +27,10 @@ from clickweave.streaming.sessions import SessionJob
 from clickweave.streaming.timers import ProcessingTimeTimerJob
 
 
+#: Size of rewritten log files.
+LOG_FILE_BYTES = 64 << 20
+
+
 def _clicks_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     return stream_table(spark, folder, "click_events", files_per_batch)
 
@@ -397,13 +401,18 @@ def click_search_documents(spark: SparkSession, folder: str) -> DataFrame:
     return index.read(spark)
 
 
-def clicks_to_rolling_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every click as an Event text line in rolling UTF-8 files; returns seq and line."""
-    root = scratch_path(spark, "clicks_to_rolling_files")
-    stream = _clicks_stream(spark, folder)
-    q = files.write_rolling_text(files.rendered_lines(stream), f"{root}/files", f"{root}/checkpoint", available_now=True)
-    await_done(q)
-    return files.rendered_lines(read_table(spark, folder, "click_events", ["seq", "user_name", "url", "ts_ms"]))
+def clicks_to_rolling_files(spark: SparkSession, folder: str, job_folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Every click as an Event text line in UTF-8 files that roll at 1,024 bytes; returns what they hold.
+
+    With the same ``job_folder`` a later run goes on where this one stopped.
+    """
+    root = job_folder or scratch_path(spark, "clicks_to_rolling_files")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files.write_lines(files.rendered_lines(batch), root, 1024, batch_id=batch_id)
+
+    await_done(start_batches(_clicks_stream(spark, folder, files_per_batch), handle, f"{root}/checkpoint"))
+    return files.read_lines(spark, root)
 
 
 def clicks_to_jdbc_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,6 +436,7 @@ def normalize_click_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite good log lines as Event text files, quarantine bad ones; return line_id and line."""
     root = scratch_path(spark, "normalize_click_log_files")
     lines = read_table(spark, folder, "click_log_lines")
-    logs.write_normalized_logs(lines, f"{root}/text", f"{root}/quarantine")
-    return logs.normalized_lines(lines)
+    files.write_lines(logs.normalized_lines(lines), root, LOG_FILE_BYTES, "line_id")
+    logs.rejected_lines(lines).write.parquet(f"{root}/quarantine")
+    return files.read_lines(spark, root, "line_id")
 

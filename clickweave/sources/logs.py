@@ -63,12 +63,6 @@ def ingest_click_files(
         parsed.filter(F.col("_click").isNull()).drop("_click").write.mode("overwrite").parquet(quarantine_path)
 
 
-def write_normalized_logs(lines: DataFrame, text_path: str, quarantine_path: str, value: str = "value") -> None:
-    """Log-to-log job: good lines as Event text files (UTF-8), bad lines to quarantine."""
-    normalized_lines(lines, value).select("line").write.mode("overwrite").text(text_path)
-    rejected_lines(lines, value).write.mode("overwrite").parquet(quarantine_path)
-
-
 #: How numbered lines are read: where each comes from, and its text.
 _FROM_FILES = ("_metadata.file_path AS file_name", "_metadata.file_block_start AS _block", "value")
 

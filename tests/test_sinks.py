@@ -3,6 +3,7 @@
 import json
 import os
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -10,22 +11,26 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from clickweave.operators import layout
-from clickweave.plans.streams import ingest_log_folder
+from clickweave.plans.streams import clicks_to_rolling_files, ingest_log_folder
 from clickweave.sinks import files, jdbc, kv, search
 from clickweave.sources import logs
-from clickweave.streaming.runner import await_done
 from tests.helpers import bag, rows_of, seq_clicks
 
 
-def test_rolling_files_hold_every_line_once(spark, small_dir, scratch):
-    clicks = spark.read.parquet(os.path.join(small_dir, "click_events.parquet"))
-    stream = spark.readStream.schema(clicks.schema).parquet(os.path.join(small_dir, "click_events.parque[t]"))
-    q = files.write_rolling_text(files.rendered_lines(stream), f"{scratch}/files", f"{scratch}/ckpt", roll_bytes=64 * 1024, available_now=True)
-    await_done(q, 600)
-    back = spark.read.text(f"{scratch}/files")
-    assert rows_of(back) == rows_of(files.rendered_lines(clicks).select("line"))
-    parts = [f for f in os.listdir(f"{scratch}/files") if f.startswith("part-")]
-    assert len(parts) > 1
+def test_files_roll_by_bytes_and_hold_every_line_once(spark, scratch):
+    """A run that stops and goes on; only one long line makes a file much larger than the limit."""
+    rows = [(k * 2, "ann é", "./" + "x" * (k * 37 % 90) + "y" * (5_000 * (k == 77)), k) for k in range(300)] + [(601, None, None, None)]
+    table = spark.createDataFrame(rows, "seq bigint, user_name string, url string, ts_ms bigint").withColumn("ingest_ts", F.current_timestamp())
+    for part in ("seq < 200", "seq >= 200"):
+        table.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/click_events.parquet")
+        found = clicks_to_rolling_files(spark, f"{scratch}", f"{scratch}/job")
+    assert rows_of(found) == rows_of(files.rendered_lines(table))
+    written = {p: p.stat().st_size for p in Path(f"{scratch}/job/lines").rglob("*.txt")}
+    longest = max(len(r["line"].encode()) for r in found.collect() if r["seq"] != 154) + 1
+    assert sorted(written.values())[-2] < 1024 + longest and len(written) > 20
+    assert sum(size > 1024 - longest for size in written.values()) >= len(written) - 2 * 4 - 1, "only the last file of a bucket and the one behind the long line are small"
+    next(iter(written)).unlink()
+    assert clicks_to_rolling_files(spark, f"{scratch}", f"{scratch}/job").count() < len(rows)
 
 
 def test_hash_merge(spark):
@@ -125,9 +130,9 @@ def test_click_file_ingest_quarantines(spark, scratch):
     logs.ingest_click_files(lines, f"{scratch}/clicks", f"{scratch}/quarantine")
     assert rows_of(spark.read.parquet(f"{scratch}/clicks")) == bag([(2, "Mary", "./home", 1000), (4, "a", "b", 5)])
     assert rows_of(spark.read.parquet(f"{scratch}/quarantine"), "line_id") == bag([(1,), (3,)])
-    logs.write_normalized_logs(lines, f"{scratch}/text", f"{scratch}/q2")
-    assert rows_of(spark.read.text(f"{scratch}/text")) == bag(
-        [("Event{user='Mary', url='./home', timestamp=1970-01-01 00:00:01.0}",), ("Event{user='a', url='b', timestamp=1970-01-01 00:00:00.005}",)]
+    files.write_lines(logs.normalized_lines(lines), f"{scratch}/text", id="line_id")
+    assert rows_of(files.read_lines(spark, f"{scratch}/text", "line_id")) == bag(
+        [(2, "Event{user='Mary', url='./home', timestamp=1970-01-01 00:00:01.0}"), (4, "Event{user='a', url='b', timestamp=1970-01-01 00:00:00.005}")]
     )
 
 
