@@ -34,17 +34,17 @@ def test_millis_text_ignores_session_zone(spark):
 
 
 def test_event_text_renders_nulls(spark):
-    df = spark.createDataFrame([("Mary", "./home", 1000), (None, None, None)], "user_name string, url string, ts_ms bigint")
+    df = spark.createDataFrame([("Vera", "./shop", 1000), (None, None, None)], "user_name string, url string, ts_ms bigint")
     got = [r[0] for r in df.select(event_text()).collect()]
     assert got == [
-        "Event{user='Mary', url='./home', timestamp=1970-01-01 00:00:01.0}",
+        "Event{user='Vera', url='./shop', timestamp=1970-01-01 00:00:01.0}",
         "Event{user='null', url='null', timestamp=null}",
     ]
 
 
 def test_parse_click_line_rules(spark):
     lines = [
-        ("Mary, ./home, 1000", ("Mary", "./home", 1000)),
+        ("Vera, ./shop, 1000", ("Vera", "./shop", 1000)),
         ("a, b, +5, extra", ("a", "b", 5)),
         ("a,b,-7", ("a", "b", -7)),
         ("\ta , b\r, 12\r", ("a", "b", 12)),

@@ -107,9 +107,9 @@ def test_log_folder_is_taken_in_over_restarts(spark, scratch):
 
 
 def test_search_documents_replace_by_id(spark, scratch):
-    c = seq_clicks(spark, [("Mary", "./home", 1), ("Bob", None, 2), (None, "./x", 3)])
+    c = seq_clicks(spark, [("Vera", "./home", 1), ("Otto", None, 2), (None, "./x", 3)])
     docs = search.click_documents(c)
-    assert [json.loads(r["doc"]) for r in docs.orderBy("doc_id").collect()] == [{"Mary": "./home"}, {"Bob": None}]
+    assert [json.loads(r["doc"]) for r in docs.orderBy("doc_id").collect()] == [{"Vera": "./home"}, {"Otto": None}]
     index = search.ParquetIndex(f"{scratch}/index")
     index.write(docs, 0)
     index.write(docs, 1)
@@ -124,15 +124,15 @@ def test_jdbc_rows_keep_nulls(spark):
 def test_click_file_ingest_quarantines(spark, scratch):
     # Made-up log lines, some deliberately malformed.
     lines = spark.createDataFrame(
-        [(1, "f", 1, "user, url, timestamp"), (2, "f", 2, "Mary, ./home, 1000"), (3, "f", 3, "bad"), (4, "f", 4, "a,b,+5,x")],
+        [(1, "f", 1, "user, url, timestamp"), (2, "f", 2, "Vera, ./shop, 1000"), (3, "f", 3, "bad"), (4, "f", 4, "a,b,+5,x")],
         "line_id bigint, file_name string, line_no bigint, value string",
     )
     logs.ingest_click_files(lines, f"{scratch}/clicks", f"{scratch}/quarantine")
-    assert rows_of(spark.read.parquet(f"{scratch}/clicks")) == bag([(2, "Mary", "./home", 1000), (4, "a", "b", 5)])
+    assert rows_of(spark.read.parquet(f"{scratch}/clicks")) == bag([(2, "Vera", "./shop", 1000), (4, "a", "b", 5)])
     assert rows_of(spark.read.parquet(f"{scratch}/quarantine"), "line_id") == bag([(1,), (3,)])
     files.write_lines(logs.normalized_lines(lines), f"{scratch}/text", id="line_id")
     assert rows_of(files.read_lines(spark, f"{scratch}/text", "line_id")) == bag(
-        [(2, "Event{user='Mary', url='./home', timestamp=1970-01-01 00:00:01.0}"), (4, "Event{user='a', url='b', timestamp=1970-01-01 00:00:00.005}")]
+        [(2, "Event{user='Vera', url='./shop', timestamp=1970-01-01 00:00:01.0}"), (4, "Event{user='a', url='b', timestamp=1970-01-01 00:00:00.005}")]
     )
 
 
@@ -157,7 +157,7 @@ def test_shards_are_folders_and_large_ones_have_several_files(spark, scratch):
 
 
 def test_text_files_are_numbered_across_blocks(spark, scratch):
-    texts = {"a.log": [f"user{x}, ./home, {x}" for x in range(50)], "b.log": ["bad", "Mary, ./cart, 7"]}
+    texts = {"a.log": [f"user{x}, ./home, {x}" for x in range(50)], "b.log": ["bad", "Vera, ./cart, 7"]}
     for name, lines in texts.items():
         with open(f"{scratch}/{name}", "w") as f:
             f.write("\n".join(lines) + "\n")

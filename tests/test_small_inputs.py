@@ -1,4 +1,4 @@
-"""Small demo inputs (a three-line word file, a nine-click log) and the results they imply."""
+"""A few made-up words and clicks, and the results worked out by hand."""
 
 import json
 
@@ -8,16 +8,15 @@ from clickweave.operators import arrival, projections, ranking, sessions, window
 from clickweave.sinks import files, kv, search
 from tests.helpers import bag, rows_of, seq_clicks
 
-NINE = [
-    ("Mary", "./home", 1000),
-    ("Alice", "./cart", 2000),
-    ("Bob", "./prod?id=100", 3000),
-    ("Bob", "./home", 4000),
-    ("Bob", "./cart", 5000),
-    ("Mary", "./list", 6000),
-    ("Bob", "./prod?id=100", 7000),
-    ("Bob", "./home", 8000),
-    ("Bob", "./cart", 9000),
+#: Two bursts ten seconds apart; the fourth click arrives late.
+SEVEN = [
+    ("ivo", "/tea", 1500),
+    ("lea", "/jam", 1700),
+    ("ivo", "/tea", 4200),
+    ("lea", "/tea", 3000),
+    ("lea", "/oat", 12500),
+    ("kai", "/jam", 12900),
+    ("lea", "/jam", 13000),
 ]
 
 
@@ -26,51 +25,37 @@ def last_per_user(df, *cols):
 
 
 def test_words(spark):
-    lines = spark.createDataFrame([(1, "hello world"), (2, "hello flink"), (3, "hello java")], "line_id bigint, value string")
-    assert rows_of(words.word_count(lines)) == bag([("hello", 3), ("world", 1), ("flink", 1), ("java", 1)])
+    lines = spark.createDataFrame([(1, "plum pear plum"), (2, "pear fig")], "line_id bigint, value string")
+    assert rows_of(words.word_count(lines)) == bag([("plum", 2), ("pear", 2), ("fig", 1)])
     running = words.running_word_count(lines)
-    assert rows_of(running, "word", "running_cnt") == bag(
-        [("hello", 1), ("hello", 2), ("hello", 3), ("world", 1), ("flink", 1), ("java", 1)]
-    )
+    assert rows_of(running, "word", "running_cnt") == bag([("plum", 1), ("pear", 1), ("plum", 2), ("pear", 2), ("fig", 1)])
 
 
 def test_unpivot_and_render(spark):
-    c = seq_clicks(spark, NINE)
-    assert projections.unpivot_fields(c).count() == 27
+    c = seq_clicks(spark, SEVEN)
+    assert projections.unpivot_fields(c).count() == 21
     first = files.rendered_lines(c).orderBy("seq").first()["line"]
-    assert first == "Event{user='Mary', url='./home', timestamp=1970-01-01 00:00:01.0}"
+    assert first == "Event{user='ivo', url='/tea', timestamp=1970-01-01 00:00:01.5}"
 
 
 def test_running_values(spark):
-    c = seq_clicks(spark, NINE)
-    assert last_per_user(arrival.running_max_timestamp(c), "url", "max_ts_ms") == {
-        "Mary": ("./home", 6000),
-        "Alice": ("./cart", 2000),
-        "Bob": ("./prod?id=100", 9000),
-    }
-    assert last_per_user(arrival.running_max_by_timestamp(c), "url", "ts_ms") == {
-        "Mary": ("./list", 6000),
-        "Alice": ("./cart", 2000),
-        "Bob": ("./cart", 9000),
-    }
-    assert last_per_user(arrival.running_user_click_count(c), "cnt") == {"Mary": (2,), "Alice": (1,), "Bob": (6,)}
+    c = seq_clicks(spark, SEVEN)
+    assert last_per_user(arrival.running_max_timestamp(c), "url", "max_ts_ms") == {"ivo": ("/tea", 4200), "lea": ("/jam", 13000), "kai": ("/jam", 12900)}
+    by = arrival.running_max_by_timestamp(c).filter("user_name = 'lea'").orderBy("seq")
+    assert [(r["url"], r["ts_ms"]) for r in by.collect()] == [("/jam", 1700), ("/tea", 3000), ("/oat", 12500), ("/jam", 13000)]
+    assert last_per_user(arrival.running_user_click_count(c), "cnt") == {"ivo": (2,), "lea": (4,), "kai": (1,)}
     lead = [(r["leader_user"], r["leader_cnt"]) for r in arrival.most_active_user(c).orderBy("seq").collect()]
-    assert lead == [("Mary", 1), ("Alice", 1), ("Bob", 1), ("Bob", 2), ("Bob", 3), ("Bob", 3), ("Bob", 4), ("Bob", 5), ("Bob", 6)]
+    assert lead == [("ivo", 1), ("lea", 1), ("ivo", 2), ("lea", 2), ("lea", 3), ("lea", 3), ("lea", 4)]
 
 
 def test_windows(spark):
-    c = seq_clicks(spark, NINE)
-    assert rows_of(windows.user_clicks(c), "user_name", "cnt") == bag([("Mary", 2), ("Alice", 1), ("Bob", 6)])
-    assert rows_of(windows.user_mean_time(c), "user_name", "mean_ms") == bag([("Mary", 3500), ("Alice", 2000), ("Bob", 6000)])
-    pv = windows.pv_per_uv(c, 10_000, 2_000).orderBy("window_start").collect()
-    assert [r["window_start"] for r in pv] == list(range(-8000, 8001, 2000))
-    assert [r["pv"] for r in pv] == [1, 3, 5, 7, 9, 8, 6, 4, 2]
-    assert [r["uv"] for r in pv] == [1, 3, 3, 3, 3, 3, 2, 2, 1]
-    assert [r["pv_per_uv"] for r in pv] == [1.0, 1.0, 1.0, 2.0, 3.0, 2.0, 3.0, 2.0, 2.0]
-    assert rows_of(windows.unique_visitors(c)) == bag([(0, 10000, 3)])
-    assert rows_of(windows.url_views(c), "url", "cnt", "window_start") == bag(
-        [("./home", 3, 0), ("./cart", 3, 0), ("./prod?id=100", 2, 0), ("./list", 1, 0)]
-    )
+    c = seq_clicks(spark, SEVEN)
+    assert rows_of(windows.user_clicks(c), "user_name", "window_start", "cnt") == bag([("ivo", 0, 2), ("lea", 0, 2), ("lea", 10000, 2), ("kai", 10000, 1)])
+    assert rows_of(windows.user_mean_time(c), "user_name", "mean_ms") == bag([("ivo", 2850), ("lea", 2350), ("lea", 12750), ("kai", 12900)])
+    pv = windows.pv_per_uv(c, 10_000, 5_000).select("window_start", "pv", "uv", "pv_per_uv", "pv_per_uv_exact")
+    assert rows_of(pv) == bag([(-5000, 4, 2, 2.0, 2.0), (0, 4, 2, 2.0, 2.0), (5000, 3, 2, 1.0, 1.5), (10000, 3, 2, 1.0, 1.5)])
+    assert rows_of(windows.unique_visitors(c)) == bag([(0, 10000, 2), (10000, 20000, 2)])
+    assert rows_of(windows.url_views(c), "url", "cnt", "window_start") == bag([("/tea", 3, 0), ("/jam", 1, 0), ("/oat", 1, 10000), ("/jam", 2, 10000)])
     hour = windows.user_clicks(c, 3_600_000, 300_000)
     assert hour.count() == 36
     starts = [r[0] for r in hour.select("window_start").distinct().orderBy("window_start").collect()]
@@ -78,43 +63,33 @@ def test_windows(spark):
 
 
 def test_sessions_and_count_windows(spark):
-    c = seq_clicks(spark, NINE)
+    c = seq_clicks(spark, SEVEN)
     assert rows_of(sessions.user_sessions(c, 2000)) == bag(
-        [("Mary", 1000, 3000, 1), ("Mary", 6000, 8000, 1), ("Alice", 2000, 4000, 1), ("Bob", 3000, 11000, 6)]
+        [("ivo", 1500, 3500, 1), ("ivo", 4200, 6200, 1), ("lea", 1700, 5000, 2), ("lea", 12500, 15000, 2), ("kai", 12900, 14900, 1)]
     )
     assert arrival.count_window_tumbling(c, 10).count() == 0
-    assert rows_of(arrival.count_window_sliding(c, 10, 2), "user_name", "clicks") == bag(
-        [("Mary", 2), ("Bob", 2), ("Bob", 4), ("Bob", 6)]
-    )
+    assert rows_of(arrival.count_window_sliding(c, 10, 2), "user_name", "clicks") == bag([("ivo", 2), ("lea", 2), ("lea", 4)])
 
 
 def test_top_urls(spark):
-    c = seq_clicks(spark, NINE)
+    c = seq_clicks(spark, SEVEN)
+    first, second = [(1, "/tea", 3), (2, "/jam", 1)], [(1, "/jam", 2), (2, "/oat", 1)]
     got = rows_of(ranking.top_urls(c, 2, 10_000, 5_000), "window_start", "rnk", "url", "cnt")
-    assert got == bag(
-        [
-            (-5000, 1, "./home", 2),
-            (-5000, 2, "./cart", 1),
-            (0, 1, "./cart", 3),
-            (0, 2, "./home", 3),
-            (5000, 1, "./cart", 2),
-            (5000, 2, "./home", 1),
-        ]
-    )
+    assert got == bag([(start, *row) for start, rows in ((-5000, first), (0, first), (5000, second), (10000, second)) for row in rows])
     lists = ranking.top_urls_per_window(c).filter(F.col("window_start") == 0).first()["top"]
-    assert [(x["url"], x["cnt"]) for x in lists] == [("./cart", 3), ("./home", 3)]
+    assert [(x["url"], x["cnt"]) for x in lists] == [("/tea", 3), ("/jam", 1)]
     report = ranking.top_urls_report(c).filter(F.col("window_end") == 10000).first()["report"]
     assert report == (
         "-----------------------\r\n窗口结束时间: 1970-01-01 00:00:10.0\r\n"
-        "No.1 url is ./cart count is 3\r\nNo.2 url is ./home count is 3\r\n-----------------------\r\n"
+        "No.1 url is /tea count is 3\r\nNo.2 url is /jam count is 1\r\n-----------------------\r\n"
     )
 
 
-def test_sinks_on_nine(spark):
-    c = seq_clicks(spark, NINE)
-    assert rows_of(kv.last_url_per_user(c)) == bag([("Mary", "./list"), ("Alice", "./cart"), ("Bob", "./cart")])
+def test_sinks(spark):
+    c = seq_clicks(spark, SEVEN)
+    assert rows_of(kv.last_url_per_user(c)) == bag([("ivo", "/tea"), ("lea", "/jam"), ("kai", "/jam")])
     first = search.click_documents(c).orderBy("doc_id").first()["doc"]
-    assert json.loads(first) == {"Mary": "./home"}
+    assert json.loads(first) == {"ivo": "/tea"}
 
 
 def test_one_user_ties(spark):
