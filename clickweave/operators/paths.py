@@ -1,6 +1,6 @@
-"""Ways that users take through a site: ordered steps, and which page follows which.
+"""Ways that users take through a site: ordered steps, which page follows which, and what is seen together.
 
-Both need a user's clicks in order, and a busy user must not end up in one task.  Clicks are cut along
+All need a user's clicks in order, and a busy user must not end up in one task.  Clicks are cut along
 their time into even buckets; what a bucket does to a user is small, and is put together afterwards.
 """
 
@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.operators.ranking import top_n_per_group
 from clickweave.operators.running import add_order_bucket, running
+from clickweave.operators.sessions import with_session
 from clickweave.operators.windows import floor_to, valid_clicks
 
 ORDER = ["ts_ms", "seq"]
@@ -64,3 +66,20 @@ def page_transitions(df: DataFrame, gap_ms: int = 2_000, buckets: int | None = N
     followed = before.where(F.col("ts_ms") - F.col("before.ts_ms") <= gap_ms)
     pairs = followed.groupBy(F.col("before.url").alias("from_url"), F.col("url").alias("to_url")).agg(F.count("*").alias("transitions"))
     return pairs.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_url")))
+
+
+def viewed_together(df: DataFrame, n: int = 10, gap_ms: int = 2_000, prefix: str = "./prod?id=", buckets: int | None = None) -> DataFrame:
+    """The ``n`` products most often seen in the same sessions as each product.
+
+    ``product, rnk, other_product, sessions``.  The product is what follows ``prefix`` in a URL, up to the
+    first ``&``.  Repeated views are removed before products are paired, and each pair is counted once and
+    then turned round.
+    """
+    product = F.substring_index(F.substring("url", len(prefix) + 1, 1 << 30), "&", 1)
+    session = ["user_name", "session_start"]
+    views = with_session(df, gap_ms, buckets).where(F.col("url").startswith(prefix)).select(*session, product.alias("product")).distinct()
+    pairs = views.join(views.withColumnRenamed("product", "other_product"), session).where("product < other_product")
+    pairs = pairs.groupBy("product", "other_product").agg(F.count("*").alias("sessions"))
+    turned = pairs.select(F.col("other_product").alias("product"), F.col("product").alias("other_product"), "sessions")
+    best = top_n_per_group(pairs.union(turned), "product", "other_product", n, "sessions")
+    return best.select("product", "rnk", "other_product", "sessions")

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.operators import arrival, lateness, layout, paths, projections, ranking, sessions, timers, windows, words
+from clickweave.operators import arrival, lateness, layout, paths, projections, ranking, sessions, timers, visitors, windows, words
 from clickweave.session import scratch_path
+from clickweave.sinks import traffic
 from clickweave.sources import history, logs, topics
 from clickweave.sources.tables import read_clicks, read_table
 
@@ -273,6 +274,24 @@ def resume_from_committed_offsets(spark: SparkSession, folder: str, group: str =
     return topics.records_after_positions(records, commits, group, "clicks")
 
 
+def consumer_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each consumer group was behind the end of each partition at each of its commits."""
+    records = read_table(spark, folder, "topic_records", ["topic", "topic_partition", "record_offset", "append_ts"])
+    return topics.consumer_lag(records, read_table(spark, folder, "offset_commits"), "clicks")
+
+
+def hourly_traffic_backfill(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
+    """Hourly clicks and users, brought up to date by one run for each hour in which clicks arrived.
+
+    ``job_folder`` holds the table; hours of arrival that it has already can be run again.
+    """
+    clicks = _clicks(spark, folder, "user_name", "url", "ts_ms", "ingest_ts")
+    root = job_folder or scratch_path(spark, "hourly_traffic_backfill")
+    for hour in traffic.arrival_hours(clicks):
+        traffic.add_arrivals(clicks, hour, root)
+    return traffic.hourly_traffic(spark, root)
+
+
 # Paths through the site ------------------------------------------------------------------
 
 
@@ -291,6 +310,16 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return paths.page_transitions(_clicks(spark, folder), 2_000)
 
 
+def products_viewed_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products most often seen in the same sessions (2 s gap) as each product."""
+    return paths.viewed_together(_clicks(spark, folder), 10, 2_000)
+
+
+def visitor_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """The visitor behind each spelling of a user name."""
+    return visitors.visitor_directory(_clicks(spark, folder, "user_name"))
+
+
 def click_history_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Write every different click of collector, log files and topic once, with its copies in each.
 

@@ -22,6 +22,7 @@ from clickweave.streaming.count_windows import CountWindowJob
 from clickweave.streaming.event_windows import ExactWindowJob
 from clickweave.streaming.followups import EventTimeFollowups, await_followups, earliest_per_timer, handled_clicks, start_clock_followups
 from clickweave.streaming.late_data import LateDataJob
+from clickweave.streaming.reminders import CartReminders
 from clickweave.streaming.runner import await_done, start_batches
 from clickweave.streaming.sessions import SessionJob
 from clickweave.streaming.timers import ProcessingTimeTimerJob
@@ -187,6 +188,16 @@ def event_time_followups_stream(spark: SparkSession, folder: str, job_folder: st
     return job.result(spark)
 
 
+def cart_reminders_stream(spark: SparkSession, folder: str, job_folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """A reminder for each cart that was not paid for half an hour later.
+
+    With the same ``job_folder`` a later run goes on where this one stopped.
+    """
+    job = CartReminders(job_folder or scratch_path(spark, "cart_reminders_stream"))
+    await_done(start_batches(_clicks_stream(spark, folder, files_per_batch), job, f"{job.folder}/checkpoint"))
+    return job.result(spark)
+
+
 def processing_time_followups_stream(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """When each click was handled by the running job, and when it was followed up 10 s later by the clock.
 

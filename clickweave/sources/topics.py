@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.clicks import event_text, parse_click_line
+from clickweave.operators.running import running
 
 
 def topic_records(records: DataFrame, topic: str = "clicks") -> DataFrame:
@@ -83,6 +84,24 @@ def records_after_positions(
     )
 
 
+def consumer_lag(records: DataFrame, commits: DataFrame, topic: str = "clicks", buckets: int | None = None) -> DataFrame:
+    """How far each group was behind the end of a partition when it committed.
+
+    ``group_id, topic_partition, commit_ts, committed_offset, end_offset, lag``, once for equal commits.
+    The end is the offset after the last record appended by then, null if there was none; ``lag`` is then
+    null too, and never negative.  Records and commits are merged along time and the end is a running
+    maximum, so a busy partition is spread over tasks.
+    """
+    commit = ["group_id", "commit_ts", "committed_offset"]
+    made = topic_records(commits, topic).select("topic_partition", *commit).distinct()
+    made = made.withColumn("_at", F.unix_micros("commit_ts")).withColumn("_is_commit", F.lit(True))
+    ends = topic_records(records, topic).groupBy("topic_partition", F.unix_micros("append_ts").alias("_at")).agg((F.max("record_offset") + 1).alias("_end"))
+    merged = made.unionByName(ends.withColumn("_is_commit", F.lit(False)), allowMissingColumns=True)
+    merged = running(merged, F.col("_end"), "end_offset", ["_at", "_is_commit"], ["topic_partition"], "max", True, buckets)
+    behind = F.when(F.col("end_offset").isNotNull(), F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0).cast("bigint")))
+    return merged.where("_is_commit").select("group_id", "topic_partition", "commit_ts", "committed_offset", "end_offset", behind.alias("lag"))
+
+
 def kafka_stream(
     spark: SparkSession, servers: str, topic: str = "clicks", starting_offsets: str = "latest", **options: str
 ) -> DataFrame:

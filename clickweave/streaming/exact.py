@@ -43,7 +43,7 @@ class ExactJob:
         self.folder = folder
         self.lag = delay_ms + 1
         self.buckets = buckets
-        self._written: list[str] = []
+        self._written: dict[str, list[str]] = {}
 
     def handle(self, clicks: DataFrame, bounds: list, before: Position, after: Position, batch_id: int) -> None:
         """Write the tables of one batch.  ``bounds`` cut ``seq`` into even ranges."""
@@ -52,7 +52,7 @@ class ExactJob:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = self.position(spark, batch_id - 1)
-        clicks = valid_clicks(batch).select("seq", "user_name", "ts_ms")
+        clicks = valid_clicks(batch).select("seq", "user_name", "url", "ts_ms")
         seen = clicks.agg(F.min("seq").alias("first"), F.max("seq").alias("last"), F.max("ts_ms").alias("max")).first()
         after = before
         if seen["last"] is not None:
@@ -74,9 +74,10 @@ class ExactJob:
         """
         path = f"{self.folder}/{table}/{runner.BATCH}={batch_id}"
         rows.write.mode("overwrite").partitionBy("open").parquet(path)
-        self._written.append(f"{path}/open=true")
-        while len(self._written) > 2:
-            state.delete(rows.sparkSession, self._written.pop(0))
+        written = self._written.setdefault(table, [])
+        written.append(f"{path}/open=true")
+        while len(written) > 2:
+            state.delete(rows.sparkSession, written.pop(0))
 
     def left_open(self, spark: SparkSession, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
         """What a batch left open."""

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickweave.streaming.followups import EventTimeFollowups, await_followups, handled_clicks, start_clock_followups
+from clickweave.streaming.reminders import CartReminders
 from clickweave.streaming.runner import await_done, start_batches
 from clickweave.streaming.sessions import SessionJob
 from tests.helpers import clicks
@@ -60,6 +61,26 @@ def simulated_followups(rows, lag=2_001, after=10_000):
     return found + [("timer", *timer, None, None) for timer in pending]
 
 
+def simulated_reminders(rows, wait, lag=2_001):
+    found, carts, arrived, highest = [], set(), [], None
+
+    def decide(due, seq):
+        for user, at in sorted(due):
+            carts.remove((user, at))
+            if not any(u == user and at + (page == "./cart") <= ts <= at + wait for u, page, ts in arrived):
+                found.append((user, at, at + wait, seq))
+
+    for seq, user, page, ts in valid(rows):
+        if page == "./cart" and (highest is None or highest - lag < ts + wait):
+            carts.add((user, ts))
+        if page in ("./cart", "./pay"):
+            arrived.append((user, page, ts))
+        highest = ts if highest is None else max(highest, ts)
+        decide([c for c in carts if c[1] + wait <= highest - lag], seq)
+    decide(list(carts), None)
+    return found
+
+
 def run_in_parts(spark, scratch, rows, make, parts, stop_after):
     """Run a job over ``parts`` files, one batch each, with a stop before the later ones arrive."""
     source, table = os.path.join(scratch, "src"), clicks(spark, rows)
@@ -90,6 +111,16 @@ def test_followups_do_not_depend_on_batches(spark, scratch, parts, stop_after):
     assert max(again.values()) > 1, "some timer must fire twice"
 
 
+@pytest.mark.parametrize(("parts", "stop_after"), [(1, 1), (5, 2)])
+def test_reminders_do_not_depend_on_batches(spark, scratch, parts, stop_after):
+    chance = random.Random(parts)
+    rows = [(seq, user, chance.choice(["./cart", "./cart", "./pay", "./home"]), ts) for seq, user, _, ts in made_up_clicks(20 + parts)]
+    found = run_in_parts(spark, scratch, rows, lambda folder: CartReminders(folder, 9_000), parts, stop_after)
+    expected = simulated_reminders(rows, 9_000)
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert len(expected) > 20 and any(r[3] is None for r in expected)
+
+
 def test_old_state_is_deleted_and_order_is_checked(spark, scratch):
     rows = made_up_clicks(3, 100)
     run_in_parts(spark, scratch, rows, SessionJob, 5, 5)
