@@ -1,5 +1,8 @@
 """Licences of well-known notices, whole and wrapped, and of texts that only speak of licences."""
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from clickweave.llm.license_rules import RULES, find_licences
 
@@ -75,9 +78,48 @@ def test_official_notices(spark):
     assert [(r["name"], r["text"]) for r in rows if r["licence"]["licences"] != [r["name"]]] == []
 
 
+#: Full texts as Debian systems have them.
+FULL_TEXTS = Path("/usr/share/common-licenses")
+
+
+@pytest.mark.skipif(not FULL_TEXTS.is_dir(), reason="no folder of full licence texts")
+def test_full_texts(spark):
+    """A full text is its own licence, also before a notice of another one; what it mentions counts for nothing."""
+    own = {"Apache-2.0": "Apache-2.0", "Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GFDL-1.2": "GFDL-1.2", "GFDL-1.3": "GFDL-1.3", "GPL-1": "GPL-1.0",
+           "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0"}
+    texts = [(own[p.name], p.read_text("utf-8", "replace")) for p in FULL_TEXTS.iterdir() if p.name in own]
+    rows = find_licences(spark.createDataFrame([(name, end, text + end) for name, text in texts for end in ("", "\n\n" + MIT)], "name string, ending string, text string"))
+    assert [(r["name"], r["licence"]["licences"]) for r in rows.collect() if r["licence"]["licences"] != [r["name"], "MIT"][:1 + bool(r["ending"])]] == []
+
+
+def test_full_text_with_its_advice(spark):
+    """A shortened text with the parts that a full one has; the notice after it is not part of it."""
+    text = f"""GNU GENERAL PUBLIC LICENSE\r\nVersion 2, June 1991\r\n\r\nThis is also licensed under the GNU General Public License, version 3.
+
+END OF TERMS AND CONDITIONS
+\f
+How to Apply These Terms to Your New Programs
+
+{OFFICIAL["GPL-2.0-or-later"]}
+
+If this is what you want to do, use the GNU Lesser General Public License instead of this License.
+
+{OFFICIAL["LGPL-2.1-or-later"]}"""
+    assert find_licences(spark.createDataFrame([(text,)], "text string")).first()["licence"]["licences"] == ["GPL-2.0", "LGPL-2.1-or-later"]
+
+
+def test_many_notices(spark):
+    """A long file of notices, also of ones that are never finished."""
+    texts = [OFFICIAL["BSD-3-Clause"] * 3_000 + MIT, BSD_2.split("2.")[0] * 3_000, f"{MIT}\n{BSD}\n" * 1_500]
+    rows = find_licences(spark.createDataFrame([(t,) for t in texts], "text string")).select("licence.licences").collect()
+    assert [r[0] for r in rows] == [["BSD-3-Clause", "MIT"], [], ["MIT", "BSD-2-Clause"]]
+
+
 def test_notices(spark):
     cases = [
         (None, []), ("", []), ("Nothing of the kind.", []), ("You need a fishing licence.", []),
+        ("It can be combined with the GNU General Public License, version 2.", []), ("This is not licensed under the MIT License.", []), ("We compared CC0 with other licences.", []),
+        ("Copyright 2020 A. Person. All rights reserved.\nReleased under the MIT License.", ["MIT"]),
         ("Some text without an end\nReleased under the MIT License.", ["MIT"]),
         ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
         ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
