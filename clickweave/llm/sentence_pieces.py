@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -26,7 +26,9 @@ SPACE = "▁"
 #: Characters from which on a word has its own heap.
 LONG = 48
 #: Words that a Python worker remembers with their ids.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+#: Bytes of text whose words are encoded together.
+TOGETHER = 4 << 20
 
 ENCODED = T.StructType([
     T.StructField("n_tokens", T.LongType()),
@@ -185,23 +187,41 @@ class Encoder:
     """Encodes texts and remembers what the words of earlier texts became."""
 
     def __init__(self, model: str):
-        self.pieces, self.known = Pieces(model), {}
+        self.pieces = Pieces(model)
+        #: Decimal ids of each word, with a comma behind each.
+        self.known: dict[str, bytes] = {}
+        #: What words decode to, where that is not the word itself.
+        self.changed: dict[str, bytes] = {}
 
-    def learn(self, words: Iterable[str]) -> None:
+    def learn(self, words: set[str]) -> None:
         """Encode words that are not known yet, and check them against the library."""
-        new = [w for w in words if w not in self.known]
+        new = list(words.difference(self.known))
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
+            self.changed.clear()
             new = list(words)
         if not new:
             return
         found = self.pieces.encode_words(new)
         # The library puts a space before each text, which every word already has.
-        wanted = self.pieces.library.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1)
-        for word, own, ids in zip(new, found, wanted, strict=True):
+        plain = [w.replace(SPACE, " ") for w in new]
+        wanted = self.pieces.library.encode([w[1:] for w in plain], num_threads=1)
+        decimal, text = self.pieces.decimal.__getitem__, self.pieces.text.__getitem__
+        for word, shown, own, ids in zip(new, plain, found, wanted, strict=True):
             if own != ids and word != SPACE:
                 raise ValueError(f"{word!r} was encoded as {own}; the library gives {ids}")
-            self.known[word] = (len(own), b"".join(map(self.pieces.decimal.__getitem__, own)), b"".join(map(self.pieces.text.__getitem__, own)), own)
+            self.known[word] = b"".join(map(decimal, own))
+            decoded = b"".join(map(text, own))
+            if decoded != shown.encode():
+                self.changed[word] = decoded
+
+    def encode(self, text: str, words: list[str]) -> tuple[bytes, bytes]:
+        """Decimal ids of a text, with a comma behind each, and what they decode to; all its words are known."""
+        ids = b"".join(map(self.known.__getitem__, words))
+        if self.changed.keys().isdisjoint(words):
+            return ids, text.replace(SPACE, " ").encode()
+        decoded = b"".join([self.changed[w] if w in self.changed else w.replace(SPACE, " ").encode() for w in words])
+        return ids, decoded[1:].decode("utf-8", "replace").encode()
 
     def words(self, text: str) -> list[str]:
         """The text in pieces that are encoded alone: spaces and the word behind them."""
@@ -227,22 +247,21 @@ def _encoder(path: str) -> Encoder:
 def _encode(model: str, text: str, into: str, schema: pa.Schema, full: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(SparkFiles.get(model))
-        for batch in chunks(batches, text):
-            texts = [encoder.words(x or "") for x in batch.column(text).to_pylist()]
-            encoder.learn(dict.fromkeys(w for words in texts for w in words))
-            rows = []
-            for words in texts:
-                found = list(map(encoder.known.__getitem__, words))
-                decoded = b"".join([x[2] for x in found])[1:].decode("utf-8", "replace").encode()
-                row = {
-                    "n_tokens": sum([x[0] for x in found]),
-                    "ids_sha256": hashlib.sha256(b"".join([x[1] for x in found])[:-1]).hexdigest(),
-                    "decoded_sha256": hashlib.sha256(decoded).hexdigest(),
-                }
-                if full:
-                    row |= {"ids": [k for x in found for k in x[3]], "decoded": decoded.decode()}
-                rows.append(row)
-            yield pa.RecordBatch.from_arrays([pa.array(rows, x.type) if x.name == into else batch.column(x.name) for x in schema], schema=schema)
+        for batch in chunks(batches, text, TOGETHER):
+            texts = [x or "" for x in batch.column(text).to_pylist()]
+            words = list(map(encoder.words, texts))
+            encoder.learn(set().union(*words))
+            found = list(map(encoder.encode, texts, words))
+            columns = [
+                [ids.count(b",") for ids, _ in found],
+                [hashlib.sha256(ids[:-1]).hexdigest() for ids, _ in found],
+                [hashlib.sha256(decoded).hexdigest() for _, decoded in found],
+                [[int(k) for k in ids.split(b",")[:-1]] if full else None for ids, _ in found],
+                [decoded.decode() if full else None for _, decoded in found],
+            ]
+            kind = schema.field(into).type
+            encoded = pa.StructArray.from_arrays([pa.array(x, field.type) for x, field in zip(columns, kind, strict=True)], fields=list(kind))
+            yield pa.RecordBatch.from_arrays([encoded if x.name == into else batch.column(x.name) for x in schema], schema=schema)
 
     return run
 
