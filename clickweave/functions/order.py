@@ -3,7 +3,7 @@
 Running values in arrival order (a watermark, a per-user count) need a global
 order.  Rather than one task scanning every row, rows are cut into contiguous
 ranges of the order column with about the same number of rows each.  The cut
-points come from ``percentile_approx``; their number is a parameter, so what
+points come from quantile sketches; their number is a parameter, so what
 reaches the driver is bounded.  The bucket of a row is found by binary
 search with Spark ML's ``Bucketizer``, with no join and no Python; its plan
 stays small however many cut points there are.
