@@ -33,6 +33,17 @@ def test_files_roll_by_bytes_and_hold_every_line_once(spark, scratch):
     assert clicks_to_rolling_files(spark, f"{scratch}", f"{scratch}/job").count() < len(rows)
 
 
+def test_files_of_a_write_share_a_folder_and_can_have_several_pieces(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "PIECE_BYTES", 100)
+    lines = spark.range(400).select(F.col("id").alias("seq"), F.format_string("%09d", "id").alias("line"))
+    files.write_lines(lines, scratch, 1_000, buckets=1)
+    assert rows_of(files.read_lines(spark, scratch)) == rows_of(lines)
+    written = sorted(Path(f"{scratch}/lines").rglob("*.txt"))
+    assert len({p.parent for p in written}) == 1
+    assert [p.stat().st_size for p in written] == [1_000] * 4
+    assert "".join(p.read_text() for p in written) == "".join(f"{k:09d}\n" for k in range(400))
+
+
 def test_hash_merge(spark):
     # Made-up users: 'Name ' and 'Name' are two fields.
     old = spark.createDataFrame([("Name ", "./old"), ("Keep", "./k"), ("Name", "./n0")], "field string, value string")
