@@ -2,6 +2,7 @@
 import random
 import re
 
+from clickweave.llm import jaccard_join
 from clickweave.llm.components import components
 from clickweave.llm.jaccard_join import near_duplicates
 
@@ -60,3 +61,10 @@ def test_long_chains_are_one_component(spark):
     found = dict(map(tuple, components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()))
     least = min(x for pair in chain[:99] for x in pair)
     assert found == {x: least for pair in chain[:99] for x in pair} | {500: 500, 501: 500}
+
+
+def test_shingles_of_all_documents_are_counted(spark):
+    texts = spark.range(90_000).selectExpr("if(id % 3 = 0, 'same text', concat('text ', id)) text").repartition(3)
+    counts = jaccard_join._shingle_counts(texts, 4)
+    assert counts.sum() == 90_000
+    assert 30_000 <= counts.max() < 30_010
