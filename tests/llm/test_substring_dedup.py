@@ -50,3 +50,9 @@ def test_same_as_plain_comparison(spark):
 
 def test_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_no_task_needs_two_python_workers(spark):
+    """Python functions of one stage would each hold a worker with its memory."""
+    plan = remove_repeats(spark.createDataFrame([(1, "a"), (2, "b")], "doc_id bigint, text string"))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("Union") < plan.find("MapInArrow")

@@ -1,6 +1,7 @@
 """The word kernel against regular expressions on small made-up texts."""
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -43,3 +44,13 @@ def test_chunks_hold_every_row_once():
     batch = pa.RecordBatch.from_pydict({"text": texts()})
     parts = list(w.chunks([batch], size=50))
     assert len(parts) > 10 and pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+
+
+def test_many_texts_are_held_in_small_parts():
+    batch = pa.record_batch({"text": ["some words of a text " * 50] * 4_000})
+    tracemalloc.start()
+    for part in w.chunks([batch]):
+        w.windows(w.split_words(part.column("text")), 13)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
