@@ -6,7 +6,9 @@ shard, so readers can prune to a shard.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators.running import running_count
@@ -61,5 +63,21 @@ def write_shards(df: DataFrame, path: str, n: int) -> DataFrame:
     none = spark.createDataFrame([], df.drop("shard").schema)
     for shard in range(n):
         none.write.parquet(f"{path}/shard={shard}")
-    df.write.mode("append").partitionBy("shard").parquet(path)
+    with _open_together(spark, n):
+        df.write.mode("append").partitionBy("shard").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def _open_together(spark: SparkSession, files: int):
+    """Writes started inside keep a file open for each folder, so that a task need not sort its rows by folder."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, files + 1)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -183,3 +183,14 @@ def test_text_files_are_numbered_across_blocks(spark, scratch):
     assert [(x["line_id"], x["line_no"], x["value"]) for x in rows] == [
         (n, no, line) for n, (no, line) in enumerate([x for lines in texts.values() for x in enumerate(lines, 1)], 1)]
     assert clicks == 51
+
+
+def test_rows_are_not_sorted_to_write_shards(spark, scratch):
+    """Sorted runs of rows would hold a task's copies for all shards in memory."""
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = layout.replicate_to_shards(spark.range(100).withColumnRenamed("id", "seq").repartition(1).orderBy(F.desc("seq")), 4)
+    back = layout.write_shards(rows, f"{scratch}/copies", 4)
+    assert rows_of(back) == bag([(x, k) for x in range(100) for k in range(4)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    with layout._open_together(spark, 4):
+        assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 4
