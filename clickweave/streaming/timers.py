@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickweave.session import row_partitions
 from clickweave.streaming import runner, state
 from clickweave.streaming.event_windows import MAX_SCHEMA, carried_max
 
@@ -33,6 +34,11 @@ CLOCK_TIMERS = T.StructType(
 )
 
 
+def _once(timers: DataFrame) -> DataFrame:
+    """Each timer once.  Few repeat, so they are dealt out before a task collects them, not after."""
+    return timers.repartition(row_partitions(timers), "user_name", "time_ms").distinct()
+
+
 class ProcessingTimeTimerJob:
     def __init__(self, out_path: str, state_root: str, after_ms: int = 10_000):
         self.out_path = out_path
@@ -50,7 +56,8 @@ class ProcessingTimeTimerJob:
         carried = state.read_state(spark, self.root, "pending", batch_id - 1, CLOCK_PENDING)
         timers = carried.unionByName(
             c.select("user_name", (F.col("time_ms") + F.lit(self.after_ms)).alias("time_ms"))
-        ).distinct()
+        )
+        timers = _once(timers)
         due = F.lit(False) if clock is None else F.col("time_ms") <= F.lit(clock)
         state.write_state(timers.withColumn("_due", due), self.root, "timers", batch_id)
         timers = state.read_state(spark, self.root, "timers", batch_id, CLOCK_TIMERS)
@@ -73,4 +80,4 @@ class ProcessingTimeTimerJob:
     def result(self, spark: SparkSession) -> DataFrame:
         rows = runner.read_batches(spark, self.out_path, CLOCK_ROWS).drop(runner.BATCH)
         rows = rows.unionByName(runner.read_written(spark, f"{self.out_path}_flush", CLOCK_ROWS))
-        return rows.filter(F.col("kind") == "click").unionByName(rows.filter(F.col("kind") == "timer").distinct())
+        return rows.filter(F.col("kind") == "click").unionByName(_once(rows.filter(F.col("kind") == "timer")))
