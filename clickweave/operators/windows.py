@@ -15,10 +15,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.clicks import is_valid_click
+from clickweave.session import row_partitions
+
+#: Length of a user's blocks of time, in windows.
+BLOCK_WINDOWS = 100
 
 
 def valid_clicks(df: DataFrame) -> DataFrame:
@@ -131,13 +135,29 @@ def pv_per_uv(df: DataFrame, size: int = 10_000, slide: int = 2_000) -> DataFram
     """Site-wide page views per unique visitor per sliding window.
 
     ``pv_per_uv`` is the integer quotient as a double (7 and 3 give 2.0);
-    ``pv_per_uv_exact`` is the true ratio.  Two levels: clicks per (user,
-    window), then per window ``pv = sum``, ``uv = count``.  No constant key.
+    ``pv_per_uv_exact`` is the true ratio.
+
+    A user is new to the windows that begin after the user's last pane with
+    clicks.  So panes are summed up over all users, by how long ago that was,
+    before they are expanded to windows.  Users are cut into blocks of time;
+    the panes at the end of a block are also seen by the next one.
     """
-    per_user = window_counts(valid_clicks(df), ["user_name"], size, slide, out="_pv")
+    pane = gcd(size, slide)
+    block = BLOCK_WINDOWS * size
+    clicks = valid_clicks(df).select("user_name", floor_to("ts_ms", pane).alias("_pane"))
+    own = floor_to("_pane", block)
+    blocks = F.when(own + F.lit(block - size) <= F.col("_pane"), F.array(own, own + F.lit(block))).otherwise(F.array(own))
+    key = ["user_name", "_block"]
+    clicks = clicks.select("*", F.explode(blocks).alias("_block")).repartition(row_partitions(df), *key)
+    panes = clicks.groupBy(*key, "_pane").agg(F.count(F.lit(1)).alias("_n"))
+    away = F.col("_pane") - F.lag("_pane").over(Window.partitionBy(*key).orderBy("_pane"))
+    seen = panes.withColumn("_away", F.least(away, F.lit(size))).where("_pane >= _block")
+    seen = seen.groupBy("_pane", "_away").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_users"))
+    new = F.col("window_start") > F.col("_pane") - F.col("_away")
     return (
-        per_user.groupBy("window_start", "window_end")
-        .agg(F.sum("_pv").alias("pv"), F.count(F.lit(1)).alias("uv"))
+        _with_window(seen, "_pane", size, slide)
+        .groupBy("window_start", (F.col("window_start") + F.lit(size)).alias("window_end"))
+        .agg(F.sum("_n").alias("pv"), F.sum(F.when(new, F.col("_users")).otherwise(0)).alias("uv"))
         .select(
             "window_start",
             "window_end",

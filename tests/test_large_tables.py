@@ -21,3 +21,16 @@ def test_timers_are_dealt_over_more_tasks_when_there_are_more(spark, monkeypatch
     once = timers._once(asked)
     assert once.rdd.getNumPartitions() == 30
     assert bag(once.collect()) == bag([(str(k % 5), k) for k in range(150)])
+
+
+def test_visitors_are_counted_before_panes_become_windows(spark):
+    # Made-up clicks around the places where a user's time is cut into blocks.
+    chance, size, slide = random.Random(1), 10_000, 2_000
+    rows = [(k, chance.choice("abc"), "./home", chance.choice([-1, 0, 1]) * windows.BLOCK_WINDOWS * size + chance.randrange(-15_000, 15_000)) for k in range(60)]
+    found = windows.pv_per_uv(clicks(spark, rows), size, slide)
+    users = {}
+    for _, user, _, ts in rows:
+        for start in range(ts // slide * slide, ts - size, -slide):
+            users.setdefault(start, []).append(user)
+    assert bag(found.select("window_start", "pv", "uv").collect()) == bag([(start, len(u), len(set(u))) for start, u in users.items()])
+    assert not any("user_name" in k and "window_start" in k for k in shuffle_keys(found))
