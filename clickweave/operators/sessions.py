@@ -5,20 +5,19 @@ next ts_ms exceeds the previous by more than the gap, so clicks exactly one
 gap apart share a session.  Arrival order plays no part.
 
 Sessionising by ``Window.partitionBy(user)`` would give a hot user's clicks
-to one task.  Instead the previous time and the session start are running
-values on the two-level primitive, bucketed along ts_ms, and sessions are
-then ordinary group keys.
+to one task.  Instead clicks are bucketed along ts_ms, and sessions that go
+on across buckets are put together from the ends of each bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.order import order_bounds
-from clickweave.operators.running import running
+from clickweave.operators.running import add_order_bucket, running
 from clickweave.operators.windows import valid_clicks
-from clickweave.session import shuffle_partitions
+from clickweave.session import row_partitions, shuffle_partitions
 
 
 ORDER = ["ts_ms", "seq"]
@@ -40,16 +39,39 @@ def with_session_flags(
     ).drop("_prev")
 
 
-def with_session(df: DataFrame, gap_ms: int = 2_000, buckets: int | None = None) -> DataFrame:
-    """Valid clicks with ``session_start`` (the ts_ms of the session's first click).
+def _cut_sessions(df: DataFrame, gap_ms: int, buckets: int | None) -> DataFrame:
+    """Valid clicks with ``session_start``, ``_bucket`` and ``_cut``: whether their session has clicks in another bucket.
 
-    Both passes bucket by ts_ms with the same cut points, computed once.
+    All clicks are shuffled once, by user and bucket, and stay laid out that way.  Inside a bucket, runs of
+    clicks without a longer pause are found on their own.  Which runs go on across buckets follows from
+    the ends of each bucket's clicks, a small table.
     """
-    bounds = _ts_bounds(valid_clicks(df), buckets)
-    starts = with_session_flags(df, gap_ms, buckets, bounds)
-    return running(starts, F.col("_start"), "session_start", ORDER, ["user_name"], "max", True, buckets, bounds).drop(
-        "_start"
-    )
+    v = valid_clicks(df).select("seq", "user_name", "url", "ts_ms")
+    key = ["user_name", "_bucket"]
+    clicks = add_order_bucket(v, "ts_ms", bounds=_ts_bounds(v, buckets)).repartition(row_partitions(df), *key)
+    order = Window.partitionBy(*key).orderBy("ts_ms")
+    pause = F.col("ts_ms") - F.lag("ts_ms").over(order)
+    runs = clicks.withColumn("_begins", F.when(pause.isNull() | (pause > gap_ms), F.col("ts_ms"))).withColumn("_run", F.max("_begins").over(order)).drop("_begins")
+
+    ends = runs.groupBy(*key).agg(F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"), F.max("_run").alias("last_run"))
+    user = Window.partitionBy("user_name").orderBy("_bucket")
+    follows = F.coalesce(F.col("first") - F.lag("last").over(user) <= gap_ms, F.lit(False))
+    goes_on = F.coalesce(F.lead("first").over(user) - F.col("last") <= gap_ms, F.lit(False))
+    ends = ends.withColumns({"follows": follows, "goes_on": goes_on})
+    # Where the last run began, unless it fills its bucket and began in an earlier one.
+    began = F.when((F.col("last_run") > F.col("first")) | ~F.col("follows"), F.col("last_run"))
+    ends = ends.withColumn("began", began).withColumn("began", F.max("began").over(user.rowsBetween(Window.unboundedPreceding, -1)))
+
+    continued = (F.col("_run") == F.col("first")) & F.col("follows")
+    return runs.join(ends, key).select(
+        "seq", "user_name", "url", "ts_ms", "_bucket",
+        F.when(continued, F.col("began")).otherwise(F.col("_run")).alias("session_start"),
+        (continued | ((F.col("_run") == F.col("last_run")) & F.col("goes_on"))).alias("_cut"))
+
+
+def with_session(df: DataFrame, gap_ms: int = 2_000, buckets: int | None = None) -> DataFrame:
+    """Valid clicks with ``session_start`` (the ts_ms of the session's first click)."""
+    return _cut_sessions(df, gap_ms, buckets).drop("_bucket", "_cut")
 
 
 def user_sessions(df: DataFrame, gap_ms: int = 2_000, buckets: int | None = None) -> DataFrame:
@@ -62,15 +84,18 @@ def user_sessions(df: DataFrame, gap_ms: int = 2_000, buckets: int | None = None
 
 def session_summary(df: DataFrame, gap_ms: int = 2_000, buckets: int | None = None) -> DataFrame:
     """Per session: bounds, clicks, entry and exit page, distinct pages."""
-    s = with_session(df, gap_ms, buckets)
+    s = _cut_sessions(df, gap_ms, buckets)
     key = F.struct(F.col("ts_ms"), F.col("seq"), F.col("url"))
-    return s.groupBy("user_name", "session_start").agg(
+    summary = [
         (F.max("ts_ms") + F.lit(gap_ms)).alias("session_end"),
         F.count(F.lit(1)).alias("clicks"),
         F.min(key)["url"].alias("entry_url"),
         F.max(key)["url"].alias("exit_url"),
         F.countDistinct("url").alias("distinct_urls"),
-    )
+    ]
+    # Sessions inside one bucket are summed up where they lie; only the others are shuffled again.
+    whole = s.where(~F.col("_cut")).groupBy("user_name", "_bucket", "session_start").agg(*summary).drop("_bucket")
+    return whole.union(s.where("_cut").groupBy("user_name", "session_start").agg(*summary))
 
 
 def user_activity_profile(df: DataFrame, gap_ms: int = 2_000, buckets: int | None = None) -> DataFrame:

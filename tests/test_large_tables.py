@@ -34,3 +34,12 @@ def test_visitors_are_counted_before_panes_become_windows(spark):
             users.setdefault(start, []).append(user)
     assert bag(found.select("window_start", "pv", "uv").collect()) == bag([(start, len(u), len(set(u))) for start, u in users.items()])
     assert not any("user_name" in k and "window_start" in k for k in shuffle_keys(found))
+
+
+def test_sessions_are_summed_up_where_they_lie(spark):
+    # Made-up clicks: ann's session of 30 s fills several buckets, bo comes back after each pause.
+    rows = [(k, "ann", f"./p{k % 7}", 1_000 * k) for k in range(31)] + [(100 + k, "bo", "./home", 5_000 * k) for k in range(7)]
+    found = sessions.session_summary(clicks(spark, rows), 2_000, 10)
+    expected = [("ann", 0, 32_000, 31, "./p0", "./p2", 7)] + [("bo", 5_000 * k, 5_000 * k + 2_000, 1, "./home", "./home", 1) for k in range(7)]
+    assert bag(found.collect()) == bag(expected)
+    assert {k for k in shuffle_keys(found) if "_bucket" in k} == {"user_name, _bucket"}
