@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.operators.ranking import top_n_per_group
-from clickweave.operators.running import add_order_bucket, running
+from clickweave.operators.running import add_order_bucket
 from clickweave.operators.sessions import with_session
 from clickweave.operators.windows import floor_to, valid_clicks
+from clickweave.session import row_partitions
 
 ORDER = ["ts_ms", "seq"]
 
@@ -60,11 +61,18 @@ def page_transitions(df: DataFrame, gap_ms: int = 2_000, buckets: int | None = N
     ``from_url, to_url, transitions, share``; ``share`` is that of all transitions from ``from_url``.
     Clicks with equal user, page and time count once.
     """
-    clicks = valid_clicks(df).groupBy("user_name", "url", "ts_ms").agg(F.min("seq").alias("seq"))
-    # The latest of all earlier clicks is the one before, also if it lies in another bucket.
-    before = running(clicks, F.struct("ts_ms", "seq", "url"), "before", ORDER, ["user_name"], "max", False, buckets)
-    followed = before.where(F.col("ts_ms") - F.col("before.ts_ms") <= gap_ms)
-    pairs = followed.groupBy(F.col("before.url").alias("from_url"), F.col("url").alias("to_url")).agg(F.count("*").alias("transitions"))
+    key = ["user_name", "_bucket"]
+    clicks = add_order_bucket(valid_clicks(df).select("seq", "user_name", "url", "ts_ms"), "ts_ms", buckets).repartition(row_partitions(df), *key)
+    clicks = clicks.groupBy(*key, "url", "ts_ms").agg(F.min("seq").alias("seq"))
+    order = Window.partitionBy(*key).orderBy(*ORDER)
+    inside = clicks.select(F.lag("url").over(order).alias("from_url"), F.col("url").alias("to_url"), (F.col("ts_ms") - F.lag("ts_ms").over(order)).alias("pause"))
+
+    # The click before a bucket's first one is the last of the user's bucket before.
+    click = F.struct("ts_ms", "seq", "url")
+    ends = clicks.groupBy(*key).agg(F.min(click).alias("first"), F.max(click).alias("last"))
+    ends = ends.withColumn("before", F.lag("last").over(Window.partitionBy("user_name").orderBy("_bucket")))
+    across = ends.select("before.url", "first.url", F.col("first.ts_ms") - F.col("before.ts_ms"))
+    pairs = inside.union(across).where(F.col("pause") <= gap_ms).groupBy("from_url", "to_url").agg(F.count("*").alias("transitions"))
     return pairs.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_url")))
 
 

@@ -43,3 +43,11 @@ def test_sessions_are_summed_up_where_they_lie(spark):
     expected = [("ann", 0, 32_000, 31, "./p0", "./p2", 7)] + [("bo", 5_000 * k, 5_000 * k + 2_000, 1, "./home", "./home", 1) for k in range(7)]
     assert bag(found.collect()) == bag(expected)
     assert {k for k in shuffle_keys(found) if "_bucket" in k} == {"user_name, _bucket"}
+
+
+def test_page_pairs_shuffle_clicks_once(spark):
+    # Made-up clicks of one user, a second apart over several buckets, each sent twice.
+    rows = [(2 * k + again, "ann", f"./p{k % 3}", 1_000 * k) for k in range(31) for again in (0, 1)]
+    found = paths.page_transitions(clicks(spark, rows), 2_000, 10)
+    assert bag(found.collect()) == bag([(f"./p{k}", f"./p{(k + 1) % 3}", 10, 1.0) for k in range(3)])
+    assert shuffle_keys(found) == {"user_name, _bucket", "user_name", "from_url, to_url", "from_url"}
