@@ -5,10 +5,11 @@ import random
 import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickweave.streaming.followups import EventTimeFollowups, await_followups, handled_clicks, start_clock_followups
+from clickweave.streaming.followups import EventTimeFollowups, _different, await_followups, handled_clicks, start_clock_followups
 from clickweave.streaming.reminders import CartReminders
 from clickweave.streaming.runner import await_done, start_batches
 from clickweave.streaming.sessions import SessionJob
@@ -156,3 +157,10 @@ def test_clock_followups_survive_a_stop(spark, scratch):
     assert firings.count() == firings.select("user_name", "share", "due_ms").distinct().count()
     times = {(r["user_name"], r["due_ms"], r["fired_ms"]) for r in found.values()}
     assert len(times) == len({t[:2] for t in times}), "one firing for a user's clicks of one instant"
+
+
+def test_timers_are_asked_for_once_per_user():
+    """However many clicks a user has at one instant, one row goes on to the timers."""
+    batch = pa.RecordBatch.from_pydict({"user_name": ["ann", "bo", "ann", "ann"], "due_ms": [5, 5, 5, 6]})
+    found = [tuple(r.values()) for b in _different(iter([batch, batch])) for r in b.to_pylist()]
+    assert sorted(found) == [("ann", 5), ("ann", 6), ("bo", 5)]
