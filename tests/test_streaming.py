@@ -147,3 +147,13 @@ def test_sliding_count_windows_stream_equals_batch(spark, small_dir, scratch):
     job = SlidingCountWindowJob(f"{scratch}/out", f"{scratch}/state", 10, 2)
     await_done(start_batches(stream_of(spark, src), job, f"{scratch}/ckpt"), 600)
     assert rows_of(job.result(spark)) == rows_of(arrival.count_window_sliding(clicks, 10, 2))
+
+
+def test_sessions_are_merged_before_the_shuffle(spark, scratch, small_dir, capsys):
+    """The task that gets a busy user reads sessions, not all of the user's clicks."""
+    split_by_seq(sample_clicks(spark, small_dir), f"{scratch}/src", 1)
+    query = aggregates.write_sessions(aggregates.user_sessions(stream_of(spark, f"{scratch}/src")), f"{scratch}/out", f"{scratch}/checkpoint")
+    await_done(query)
+    query.explain()
+    below = capsys.readouterr().out.split("Exchange hashpartitioning(user_name")[1]
+    assert "MergingSessions" in below
