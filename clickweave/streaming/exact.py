@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from clickweave.functions.order import order_bounds
 from clickweave.operators.windows import valid_clicks
-from clickweave.session import shuffle_partitions
+from clickweave.session import TASK_ROWS, settings, shuffle_partitions
 from clickweave.streaming import runner, state
 
 
@@ -53,14 +53,16 @@ class ExactJob:
         spark = batch.sparkSession
         before = self.position(spark, batch_id - 1)
         clicks = valid_clicks(batch).select("seq", "user_name", "url", "ts_ms")
-        seen = clicks.agg(F.min("seq").alias("first"), F.max("seq").alias("last"), F.max("ts_ms").alias("max")).first()
+        seen = clicks.agg(F.min("seq").alias("first"), F.max("seq").alias("last"), F.max("ts_ms").alias("max"), F.count("*").alias("clicks")).first()
         after = before
         if seen["last"] is not None:
             if before.last_seq is not None and seen["first"] <= before.last_seq:
                 raise ValueError(f"batch {batch_id} begins at seq {seen['first']}, but {before.last_seq} has been handled; files must arrive in the order of seq")
             after = Position(max(x for x in (before.max_ts, seen["max"]) if x is not None), seen["last"])
-        buckets = self.buckets if self.buckets is not None else shuffle_partitions(spark)
-        self.handle(clicks, order_bounds(clicks, "seq", buckets), before, after, batch_id)
+        partitions = max(shuffle_partitions(spark), -(-seen["clicks"] // TASK_ROWS))
+        buckets = self.buckets if self.buckets is not None else partitions
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            self.handle(clicks, order_bounds(clicks, "seq", buckets), before, after, batch_id)
         state.write_state(spark.createDataFrame([after], POSITION), self.folder, "position", batch_id)
 
     def position(self, spark: SparkSession, batch_id: int) -> Position:

@@ -3,7 +3,8 @@
 Whether a late click still joins a session depends on what arrived before it, so clicks are taken one by
 one in the order of ``seq``.  Not all of a user's: clicks and open sessions are first cut into islands, with
 pauses of more than the gap between them, which no session can cross.  A busy user is spread over tasks
-by them.  Islands come from a small table of the time cells, one gap long, in which a user was active.
+by them.  Where clicks are dense, those that are sure to be in one session are first counted together.
+Islands come from a small table of the time cells, one gap long, in which a user was active.
 """
 
 from __future__ import annotations
@@ -19,10 +20,26 @@ from clickweave.operators.timers import click_maxima
 from clickweave.streaming.exact import ExactJob, Position
 
 SESSIONS = T.StructType([T.StructField("user_name", T.StringType()), *(T.StructField(x, T.LongType()) for x in ("session_start", "session_end", "clicks"))])
-#: A click or an open session: the first and last click time, and the watermark before a click.
+#: Clicks or an open session: the first and last click time, and the watermark before the first click.
 SPANS = ("user_name", "island", "seq", "first", "last", "clicks", "watermark_ms")
 
 
+def merge_clicks(seen: DataFrame, gap_ms: int, lag: int) -> DataFrame:
+    """Clicks as spans; a user's clicks in one short cell of time are one span if they came early enough.
+
+    Early enough is before the watermark is at the cell.  Until then no session that one of them can
+    join has closed, and no click that could join them is dropped, so it does not matter which comes
+    first.  Later clicks stay spans of their own.
+    """
+    width = max(1, min(gap_ms, lag) // 4)
+    begins = F.floor(F.col("ts_ms") / F.lit(width)) * width
+    watermark = F.col("_prior") - lag
+    alone = F.when(watermark >= begins - 1, F.col("seq"))
+    return seen.groupBy("user_name", begins.alias("cell"), alone.alias("alone")).agg(
+        F.min("seq").alias("seq"), F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"), F.count("*").alias("clicks"), F.min(watermark).alias("watermark_ms")
+    ).drop("cell", "alone")
+
+
 def with_islands(spans: DataFrame, gap_ms: int) -> DataFrame:
     """Add ``island``: spans of one user with different ones are more than ``gap_ms`` apart."""
     cell = F.floor(F.col("first") / F.lit(gap_ms))
@@ -48,7 +65,7 @@ def _join_sessions(gap_ms: int):
                 if watermark is not None:
                     done += [(user, *s) for s in sessions if s[1] + gap_ms - 1 <= watermark]
                     sessions = [s for s in sessions if s[1] + gap_ms - 1 > watermark]
-                near = [s for s in sessions if s[0] - gap_ms <= first <= s[1] + gap_ms] if seq is not None else []
+                near = [s for s in sessions if s[0] - gap_ms <= last and first <= s[1] + gap_ms] if seq is not None else []
                 if near or watermark is None or watermark < last + gap_ms - 1:
                     sessions = [s for s in sessions if s not in near]
                     near.append((first, last, clicks))
@@ -79,7 +96,7 @@ class SessionJob(ExactJob):
 
     def handle(self, clicks: DataFrame, bounds: list, before: Position, after: Position, batch_id: int) -> None:
         seen = click_maxima(clicks, before.max_ts, self.buckets, bounds)
-        new = seen.select("user_name", "seq", F.col("ts_ms").alias("first"), F.col("ts_ms").alias("last"), F.lit(1).cast("bigint").alias("clicks"), (F.col("_prior") - self.lag).alias("watermark_ms"))
+        new = merge_clicks(seen, self.gap_ms, self.lag)
         none = F.lit(None).cast("bigint")
         carried = self.left_open(clicks.sparkSession, "sessions", batch_id - 1, SESSIONS).select(
             "user_name", none.alias("seq"), F.col("session_start").alias("first"), (F.col("session_end") - self.gap_ms).alias("last"), "clicks", none.alias("watermark_ms"))

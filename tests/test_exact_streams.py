@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from clickweave.streaming.followups import EventTimeFollowups, _different, await_followups, handled_clicks, start_clock_followups
 from clickweave.streaming.reminders import CartReminders
 from clickweave.streaming.runner import await_done, start_batches
-from clickweave.streaming.sessions import SessionJob
+from clickweave.streaming.sessions import SessionJob, merge_clicks
 from tests.helpers import clicks
 from tests.test_streaming import split_by_seq, stream_of
 
@@ -164,3 +164,11 @@ def test_timers_are_asked_for_once_per_user():
     batch = pa.RecordBatch.from_pydict({"user_name": ["ann", "bo", "ann", "ann"], "due_ms": [5, 5, 5, 6]})
     found = [tuple(r.values()) for b in _different(iter([batch, batch])) for r in b.to_pylist()]
     assert sorted(found) == [("ann", 5), ("ann", 6), ("bo", 5)]
+
+
+def test_dense_clicks_become_few_spans(spark):
+    """A busy user's clicks are counted together before one task joins them to sessions; late ones are not."""
+    seen = spark.range(10_000).selectExpr("'ann' user_name", "id seq", "id div 10 ts_ms", "(id - 1) div 10 _prior")
+    late = spark.range(10_000, 10_003).selectExpr("'ann' user_name", "id seq", "id - 10000 ts_ms", "9000L _prior")
+    spans = merge_clicks(seen.union(late), 2_000, 2_001).collect()
+    assert sorted((r["first"], r["last"], r["clicks"]) for r in spans) == [(0, 0, 1), (0, 499, 5_000), (1, 1, 1), (2, 2, 1), (500, 999, 5_000)]
